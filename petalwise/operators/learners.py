@@ -198,10 +198,9 @@ def _fit_boosting(data: DataFrame, class_codes: tuple[int, ...], p: dict, weight
             maxDepth=_depth(p["max_depth"]),
             stepSize=float(p["learning_rate"]),
             seed=int(p.get("random_state", 42)),
-            probabilityCol=f"_prob_{code}",
-            rawPredictionCol=f"_raw_{code}",
             predictionCol=f"_pred_{code}",
         )
+        est.setProbabilityCol(f"_prob_{code}").setRawPredictionCol(f"_raw_{code}")
         if weighted:
             est.setWeightCol(WEIGHT)
         binary = data.withColumn(f"_is_{code}", (F.col("label") == code).cast("double"))
@@ -228,7 +227,7 @@ def tree_importances(fitted: FittedLearner, features: list[str]) -> list[tuple[s
         raise ValueError(f"{fitted.learner} has no tree importances")
     mean = [sum(v[i] for v in vecs) / len(vecs) for i in range(len(features))]
     total = sum(mean)
-    return [(f, (x / total) if total else 0.0) for f, x in zip(features, mean)]
+    return [(f, float(x / total) if total else 0.0) for f, x in zip(features, mean)]
 
 
 def linear_importances(fitted: FittedLearner, features: list[str]) -> list[tuple[str, float]]:

@@ -248,3 +248,13 @@ def revalidate_on_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepared = prepare(spark, inputs, TrainConfig(split="holdout"))
     holdout = prepared.test().select(KEY, "label", *MEASUREMENTS)
     return revalidate(spark, model, holdout)
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB SQL over the same tables (registered as views under their names).
+
+SCORE_METADATA_SQL = """
+SELECT *, '2026-07-01T09:30:00.000000' AS inference_timestamp, 'bloom_classifier' AS model_name,
+       'latest' AS model_version, '' AS model_alias
+FROM score_requests
+"""

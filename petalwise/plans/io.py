@@ -59,3 +59,7 @@ def stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
         "bloom_classifier",
         path_glob="score_requests.parquet",
     )
+
+
+# DuckDB SQL over the same tables (registered as views under their names).
+SCAN_REQUESTS_SQL = "SELECT * FROM score_requests"
