@@ -56,8 +56,11 @@ _CSV_COMMON = {
     "nanValue": "NaN",
 }
 _CSV_WRITE = {**_CSV_COMMON, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Reading: an unquoted empty field is null and a quoted one ("") the empty
+# string; a null marker that never occurs in text keeps the two apart.
 _CSV_READ = {
     **_CSV_COMMON,
+    "nullValue": "\u0000",
     "multiLine": "true",
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
