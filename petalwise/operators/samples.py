@@ -53,14 +53,27 @@ def clean_samples(
     version: int | None = None,
     group: CompiledGroup | None = None,
     check_version: bool = True,
+    keep_all_columns: bool = False,
 ) -> DataFrame:
-    """Clean samples with ``label`` (the class code) and all stored columns.
+    """Clean samples with ``label`` (the class code).
 
     ``required`` raw columns must be present (neither null nor NaN). With a
     compiled ``group`` its features are appended as columns and every one of
     them must be non-null as well.
+
+    Only the key, version, arrival time, class code and the measurement and
+    feature source columns are kept (before the shuffle on the key, so free
+    text never crosses the network); ``keep_all_columns`` keeps every stored
+    column instead. Rows that differ only in dropped columns give identical
+    output, so pruning never changes a result.
     """
-    current = snapshot(samples, version, check=check_version)
+    if not keep_all_columns:
+        needed = [KEY, "table_version", "ingested_at", "species_encoded", *MEASUREMENTS, *required]
+        if group is not None:
+            needed += list(group.source_columns)
+        cols = list(dict.fromkeys(c for c in needed if c in samples.columns))
+        samples = samples.select(*[F.col(f"`{c}`") for c in cols])
+    current = snapshot(samples, version, check=check_version) if keep_all_columns else _latest(samples, version, check_version)
     keep: Column = classes.is_code(F.col("species_encoded"))
     for c in required:
         keep = keep & not_missing(F.col(c))
@@ -73,6 +86,16 @@ def clean_samples(
     return out.withColumn(LABEL, F.col("species_encoded").cast("long"))
 
 
+def _latest(samples: DataFrame, version: int | None, check: bool) -> DataFrame:
+    from petalwise.sources.tables import as_of, check_version as _check, latest_rows
+
+    if version is None:
+        return latest_rows(samples)
+    if check:
+        _check(samples, version)
+    return latest_rows(as_of(samples, version))
+
+
 def holdout_split(df: DataFrame, key: str = KEY, modulus: int = 5) -> DataFrame:
     """Fixed holdout: ``test`` when the key is a multiple of ``modulus``."""
     return df.withColumn(
@@ -95,18 +118,30 @@ def cleaning_counts(
     required: tuple[str, ...] = MEASUREMENTS,
     version: int | None = None,
 ) -> CleaningCounts:
-    """Rows read and rows dropped by each cleaning rule, in two aggregates."""
+    """Rows read and samples dropped by each cleaning rule.
+
+    Flags are aggregated per sample on the snapshot's own partitioning (no
+    extra shuffle), then summed in one small global aggregate. A sample whose
+    tied current rows differ counts as clean when any of them is.
+    """
     stored = samples if version is None else samples.filter(F.col("table_version") <= int(version))
     rows_read = stored.count()
-    current = snapshot(samples, version, check=False)
-    code_ok = classes.is_code(F.col("species_encoded"))
+    cols = list(dict.fromkeys([KEY, "table_version", "ingested_at", "species_encoded", *required]))
+    current = _latest(samples.select(*cols), version, False)
+    code_ok = F.coalesce(classes.is_code(F.col("species_encoded")), F.lit(False))
     values_ok = F.lit(True)
     for c in required:
         values_ok = values_ok & not_missing(F.col(c))
-    r = current.agg(
-        F.countDistinct(KEY).alias("current"),
-        F.count_distinct(F.when(~code_ok | F.col("species_encoded").isNull(), F.col(KEY))).alias("bad_code"),
-        F.count_distinct(F.when(code_ok & ~values_ok, F.col(KEY))).alias("missing"),
-        F.count_distinct(F.when(code_ok & values_ok, F.col(KEY))).alias("clean"),
+    per_sample = current.groupBy(KEY).agg(
+        F.max((code_ok & values_ok).cast("int")).alias("clean"),
+        F.max(code_ok.cast("int")).alias("code_ok"),
+    )
+    r = per_sample.agg(
+        F.count(F.lit(1)).alias("current"),
+        F.sum(1 - F.col("code_ok")).alias("bad_code"),
+        F.sum(F.col("code_ok") - F.col("clean")).alias("missing"),
+        F.sum("clean").alias("clean"),
     ).first()
-    return CleaningCounts(int(rows_read), int(r["current"]), int(r["bad_code"]), int(r["missing"]), int(r["clean"]))
+    return CleaningCounts(
+        int(rows_read), int(r["current"]), int(r["bad_code"] or 0), int(r["missing"] or 0), int(r["clean"] or 0)
+    )
