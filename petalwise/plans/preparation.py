@@ -188,22 +188,22 @@ def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean samples per class code (zero for empty classes) and their share."""
     classes = _classes(spark, tables_dir)
     counts = _clean_measured(spark, tables_dir).groupBy(LABEL).agg(F.count(F.lit(1)).alias("n"))
-    grid = spark.createDataFrame(list(zip(classes.codes, classes.names)), "label long, label_name string")
-    joined = grid.join(F.broadcast(counts), LABEL, "left").withColumn("n_rows", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
-    total = F.sum("n_rows").over(Window.partitionBy())
-    return joined.select(
-        LABEL, "label_name", "n_rows", F.when(total == 0, F.lit(0.0)).otherwise(F.col("n_rows") / total).alias("share")
-    )
+    by_code = {int(r[LABEL]): int(r["n"]) for r in counts.collect()}
+    total = sum(by_code.values())
+    rows = [
+        (c, n, by_code.get(c, 0), (by_code.get(c, 0) / total) if total else 0.0)
+        for c, n in zip(classes.codes, classes.names)
+    ]
+    return spark.createDataFrame(rows, "label long, label_name string, n_rows long, share double")
 
 
 def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balanced weight ``n / (K * n_class)`` of each class among training rows."""
     train = holdout_split(_clean_measured(spark, tables_dir)).filter(F.col("split") == "train")
-    counts = train.groupBy(LABEL).agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
-    w = Window.partitionBy()
-    return counts.select(
-        LABEL, "n_rows", (F.sum("n_rows").over(w) / (F.count(F.lit(1)).over(w) * F.col("n_rows"))).alias("weight")
-    )
+    counts = {int(r[LABEL]): int(r["n"]) for r in train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
+    n, k = sum(counts.values()), len(counts)
+    rows = [(c, m, n / (k * m)) for c, m in sorted(counts.items())]
+    return spark.createDataFrame(rows, "label long, n_rows long, weight double")
 
 
 def stored_input_example(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,9 +211,9 @@ def stored_input_example(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, _, path = train_holdout_model(spark, load_inputs(spark, tables_dir))
     example = load_input_example(spark, path)
     names = [c for c in example.columns if c != KEY]
-    return example.select(
-        F.row_number().over(Window.orderBy(KEY)).cast("long").alias("row_pos"), KEY, *names
-    )
+    rows = sorted(example.collect(), key=lambda r: r[KEY])
+    schema = "row_pos long, sample_id long, " + ", ".join(f"`{n}` double" for n in names)
+    return spark.createDataFrame([(i + 1, r[KEY], *[r[n] for n in names]) for i, r in enumerate(rows)], schema)
 
 
 # ------------------------------------------------------- splits and folds

@@ -62,3 +62,58 @@ ODD_CASES = [c for c in CASES if c[0] in (
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_odd_tables(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_csv_sink_round_trip_equals_source(spark, tiny_dir):
+    from pyspark.sql import functions as F
+
+    from petalwise.sources.files import REQUEST_SCHEMA
+
+    back = IO.requests_round_trip_csv(spark, tiny_dir)
+    parsed = back.select(
+        *[
+            F.from_json(F.col(f"{f.name}_json"), f.dataType).alias(f.name)
+            if f.name in ("device", "tags")
+            else F.col(f.name)
+            for f in REQUEST_SCHEMA.fields
+        ]
+    )
+    source = IO.requests_from_parquet(spark, tiny_dir)
+    assert parsed.exceptAll(source).count() == 0 and source.exceptAll(parsed).count() == 0
+
+
+def test_scoring_laws(spark, tiny_dir):
+    """Array input equals raw input; the stream equals the inference job."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from petalwise.operators.artifact import load_artifact
+    from petalwise.operators.scoring import predictions
+    from petalwise.session import scratch_path
+    from petalwise.sources.tables import MEASUREMENTS, read_table
+    from petalwise.streaming.score_stream import score_available
+
+    model = I.trained_model(spark, tiny_dir)
+    artifact = load_artifact(spark, model)
+    requests = read_table(spark, tiny_dir, "score_requests")
+    raw = predictions(artifact, requests, ["request_id"])
+    packed = requests.filter(
+        F.forall(F.array(*MEASUREMENTS), lambda x: x.isNotNull() & ~F.isnan(x))
+    ).select("request_id", F.array(*MEASUREMENTS).alias("features"))
+    arrays = I.score_arrays(artifact, packed, "features", ["request_id"])
+    assert raw.exceptAll(arrays).count() == 0 and arrays.exceptAll(raw).count() == 0
+    for r in raw.collect():
+        assert abs(sum(r["probability"]) - 1.0) < 1e-9
+
+    out = scratch_path(spark, "t") + "/scored.parquet"
+    batch = I.inference_job(spark, model, os.path.join(tiny_dir, "score_requests.parquet"), out, "m")
+    run = scratch_path(spark, "s")
+    stream = score_available(
+        spark, model, tiny_dir, f"{run}/o", f"{run}/c", "m", path_glob="score_requests.parquet"
+    )
+    cols = [c for c in batch.columns if c != "inference_timestamp"]
+    assert batch.select(*cols).exceptAll(stream.select(*cols)).count() == 0
+    assert stream.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    again = score_available(spark, model, tiny_dir, f"{run}/o", f"{run}/c", "m", path_glob="score_requests.parquet")
+    assert again.count() == stream.count()
