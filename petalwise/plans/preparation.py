@@ -12,7 +12,7 @@ fixed holdout used by several jobs is ``sample_id mod 5 = 0``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
@@ -234,17 +234,19 @@ def stratified_split(spark: SparkSession, tables_dir: str, test_size: float = 0.
 def stratified_folds(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """k stratified folds of the training rows (``sample_id mod 5 != 0``)."""
     train = holdout_split(_clean_measured(spark, tables_dir)).filter(F.col("split") == "train").select(KEY, LABEL)
-    return kfold_stratified(train, k, seed).select(KEY, LABEL, "fold")
+    return kfold_stratified(materialize(spark, train, "train_keys"), k, seed).select(KEY, LABEL, "fold")
 
 
 # ---------------------------------------------------------------- scaling
 
 
 def _measured_with_names(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+    """Clean samples under base feature names with the holdout split, written
+    once so that fitting and applying statistics do not re-run the cleaning."""
     names = _base_names(spark, tables_dir)
     clean = holdout_split(_clean_measured(spark, tables_dir))
     renamed = clean.select(KEY, "split", *[F.col(m).alias(n) for m, n in zip(MEASUREMENTS, names)])
-    return renamed, names
+    return materialize(spark, renamed, "measured"), names
 
 
 def scaler_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
