@@ -50,6 +50,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_catalog_table(spark: SparkSession, name: str, version: int | None = None) -> DataFrame:
+    """A catalog table (``catalog.schema.table``), whole or as of a version.
+
+    With a version the read asks the catalog for time travel
+    (``versionAsOf``); a catalog without it raises, and the read never falls
+    back to the latest data. For plain Parquet tables use :func:`snapshot`,
+    which rebuilds a version from the ``table_version`` column.
+    """
+    if version is None:
+        return spark.table(name)
+    return spark.read.option("versionAsOf", int(version)).table(name)
+
+
 def scan_table(samples: DataFrame) -> DataFrame:
     """The stored sample table with its declared columns and types, in order.
 

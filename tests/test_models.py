@@ -162,3 +162,28 @@ def test_train_job_then_revalidate_and_stream(spark, inputs, tmp_path):
     got = spark.read.parquet(out).select(*batch.columns)
     assert sorted(got.collect()) == sorted(batch.collect())
     assert schema.fieldNames()[0] == "request_id"
+
+
+def test_logistic_regression_reaches_the_stated_optimum(spark, inputs):
+    """Brute-force gradient of C * sum(w * log-loss) + 0.5 * ||B||^2 at the fitted point."""
+    import numpy as np
+
+    from petalwise.operators.artifact import assemble_features
+
+    cfg = TrainConfig(group="base", learner="logistic_regression")
+    prepared = prepare(spark, inputs, cfg)
+    fit = fit_model(prepared, cfg)
+    model = fit.fitted.stages[0]
+    rows = assemble_features(prepared.train(), prepared.group, fit.stats).select("_features", "label").collect()
+    x = np.array([r[0].toArray() for r in rows])
+    y = np.array([r[1] for r in rows])
+    k = 3
+    counts = np.bincount(y, minlength=k)
+    w = len(y) / (k * counts[y])
+    coef, icpt = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+    z = x @ coef.T + icpt
+    p = np.exp(z - z.max(1, keepdims=True))
+    p /= p.sum(1, keepdims=True)
+    resid = (p - np.eye(k)[y]) * w[:, None]
+    assert np.abs(resid.T @ x + coef).max() < 1e-3
+    assert np.abs(resid.sum(0)).max() < 1e-3
