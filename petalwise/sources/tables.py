@@ -100,14 +100,16 @@ def latest_rows(
     """Current row(s) of every key: greatest version, then latest arrival.
 
     Exact copies count once; differing rows still tied on both orderings are
-    all kept. The window is partitioned by the key, which is near-unique, so
-    no task receives more than a handful of rows per key. The de-duplication
-    that follows reuses that partitioning (its grouping columns include the
-    key), so the whole step costs one shuffle.
+    all kept. Copies are removed first: the de-duplication aggregates
+    partially in every map task, so even a group of copies holding a large
+    share of the table shrinks to one row per task before its shuffle. The
+    window that follows is partitioned by the near-unique key and keeps only
+    rank-1 rows per key before its own shuffle (map-side top-1), so no task
+    ever receives a hot key's full history.
     """
     w = Window.partitionBy(key).orderBy(F.col(version_col).desc_nulls_last(), F.col(arrival_col).desc_nulls_last())
-    ranked = samples.withColumn("_current_rank", F.rank().over(w))
-    return ranked.filter(F.col("_current_rank") == 1).drop("_current_rank").dropDuplicates()
+    ranked = samples.dropDuplicates().withColumn("_current_rank", F.rank().over(w))
+    return ranked.filter(F.col("_current_rank") == 1).drop("_current_rank")
 
 
 def as_of(samples: DataFrame, version: int, version_col: str = "table_version") -> DataFrame:
