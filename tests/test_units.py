@@ -320,3 +320,27 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     write_records(df, pq)
     write_records(df, pq)
     assert spark.read.parquet(pq).count() == 4
+
+
+def test_report_names_classes_by_code_when_one_is_absent(spark):
+    counts = M.count_table(_scores(spark, [0, 0, 2, 2], [0, 0, 2, 0]), [])
+    report = {r["row_label"]: r for r in M.classification_report(M.per_class(counts, []), [], CLASSES3).collect()}
+    assert set(report) == {"a", "c", "accuracy", "macro avg", "weighted avg"}
+    assert round(report["c"]["recall"], 6) == 0.5 and report["c"]["support"] == 2
+
+
+def test_feature_state_round_trip_and_missing_state(spark, tmp_path):
+    from petalwise.operators.scaling import ScaleStat
+    from petalwise.plans.inference import apply_feature_state, save_feature_state
+
+    cat = _catalog(spark, [("a", "x", None, None), ("r", None, "ratio", ["a", "y"])])
+    grp = _groups(spark, [("g", 1, 1, "a"), ("g", 1, 2, "r")])
+    df = spark.createDataFrame([(1, 2.0, 4.0), (2, None, 1.0)], "id long, x double, y double")
+    g = compile_group(cat, grp, "g", df.columns)
+    stats = [ScaleStat("a", 1.0, 2.0), ScaleStat("r", 0.5, 0.25)]
+    path = save_feature_state(spark, g, stats, CLASSES3, str(tmp_path / "state"))
+    out = {r["id"]: r for r in apply_feature_state(spark, path, df, ["id"]).collect()}
+    assert out[1]["a"] == 0.5 and out[1]["r"] == pytest.approx((2.0 / (4.0 + 1e-8) - 0.5) / 0.25)
+    assert out[2]["a"] is None and out[2]["r"] is None
+    with pytest.raises(Exception):
+        apply_feature_state(spark, str(tmp_path / "no_state"), df, ["id"])
