@@ -1,6 +1,6 @@
 """Distributed learners: random forest, logistic regression, boosted trees.
 
-All three are MLlib estimators with the reference settings made explicit
+All three are MLlib estimators with their default settings made explicit
 (MLlib's own defaults differ): a forest of 100 trees of depth 5, an L2
 multinomial logistic regression whose objective is
 ``C * sum(w * log-loss) + 0.5 * ||B||^2`` and boosting with 100 rounds of

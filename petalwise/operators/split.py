@@ -27,6 +27,7 @@ HASH = "_h"
 DIGITS_PER_LEVEL = 3
 BOUNDARY_LIMIT = 2_000_000
 MAX_GROUPS = 10_000
+MAX_OFFSET_ROWS = 1 << 18
 
 
 def seeded_hash(key: Column, seed: int) -> Column:
@@ -88,7 +89,9 @@ def select_lowest(
         cond = F.lit(False)
         for g in open_groups:
             cond = cond | ((F.col(group_col) == F.lit(g)) & (F.substring(HASH, 1, length) == F.lit(prefix[g])))
-        digit = F.substring(HASH, length + 1, DIGITS_PER_LEVEL)
+        # Collected count rows = open groups x 16^step, bounded by MAX_OFFSET_ROWS.
+        step = next((d for d in (DIGITS_PER_LEVEL, 2, 1) if len(open_groups) * 16**d <= MAX_OFFSET_ROWS), 1)
+        digit = F.substring(HASH, length + 1, step)
         rows = (
             df.filter(cond)
             .groupBy(F.col(group_col).alias("g"), digit.alias("d"))
@@ -107,7 +110,7 @@ def select_lowest(
                     size[g] = c
                     break
                 before += c
-        length += DIGITS_PER_LEVEL
+        length += step
         open_groups = [g for g in open_groups if 0 < residual[g] < size[g]]
 
     def lookup(values: Mapping, cast: str) -> Column:
@@ -179,7 +182,7 @@ def kfold_stratified(
     to end in code order and dealt round-robin, so per-class fold counts and
     total fold sizes each differ by at most one. The rank is computed per
     (class, hash bucket) window plus a broadcast offset table of at most
-    ``classes x 4096`` rows, so no task holds a whole class.
+    2^18 rows (``classes x 16^digits``), so no task holds a whole class.
     """
     if k < 2:
         raise ValueError("k must be at least 2")
@@ -187,7 +190,11 @@ def kfold_stratified(
     small = sorted(c for c, m in counts.items() if m < k)
     if small:
         raise ValueError(f"classes {small} have fewer than {k} rows; cannot make {k} folds")
-    digits = 3 if len(counts) <= 64 else 2
+    # Offset table rows = classes x 16^digits, kept at most 2^18 so that the
+    # broadcast below has a proven size bound whatever the class count.
+    digits = next((d for d in (3, 2, 1) if len(counts) * 16**d <= MAX_OFFSET_ROWS), 0)
+    if digits == 0:
+        raise ValueError(f"too many classes ({len(counts)}) for stratified folds")
     hashed = df.withColumn(HASH, seeded_hash(F.col(key), seed)).withColumn(
         "_bucket", F.substring(F.col(HASH), 1, digits)
     )
