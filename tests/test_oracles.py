@@ -117,3 +117,20 @@ def test_scoring_laws(spark, tiny_dir):
     assert stream.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     again = score_available(spark, model, tiny_dir, f"{run}/o", f"{run}/c", "m", path_glob="score_requests.parquet")
     assert again.count() == stream.count()
+
+    from petalwise.plans.revalidate import run as revalidate_run
+
+    assert revalidate_run(spark, model, tiny_dir) == 0
+    assert revalidate_run(spark, model, tiny_dir, min_accuracy=1.01) == 1
+    assert revalidate_run(spark, scratch_path(spark, "none"), tiny_dir) == 1
+
+    # CSV in and CSV out give the same rows as Parquet in and out.
+    from petalwise.sources.files import read_records, write_records
+
+    csv_in = scratch_path(spark, "t") + "/requests.csv"
+    write_records(requests, csv_in)
+    csv_out = scratch_path(spark, "t") + "/scored.csv"
+    flat = I.inference_job(spark, model, csv_in, csv_out, "m")
+    assert "device_json" in flat.columns and "tags_json" in flat.columns and flat.count() == batch.count()
+    parsed = read_records(spark, csv_out, batch.schema).select(*cols)
+    assert parsed.exceptAll(batch.select(*cols)).count() == 0

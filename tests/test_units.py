@@ -344,3 +344,9 @@ def test_feature_state_round_trip_and_missing_state(spark, tmp_path):
     assert out[2]["a"] is None and out[2]["r"] is None
     with pytest.raises(Exception):
         apply_feature_state(spark, str(tmp_path / "no_state"), df, ["id"])
+
+
+def test_nested_json_keeps_null_fields(spark):
+    df = spark.createDataFrame([(None, "m", "2")], "p array<double>, n string, v string")
+    j = df.select(F.to_json(nested_result(F.col("p"), CLASSES3, F.col("n"), F.col("v")), {"ignoreNullFields": "false"})).first()[0]
+    assert set(json.loads(j)) == {"prediction", "predicted_label", "model_name", "model_version", "confidence", "probabilities"}
