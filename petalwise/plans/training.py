@@ -240,7 +240,13 @@ def train_job(spark: SparkSession, inputs: TrainingInputs, cfg: TrainConfig, out
 
         check_version(inputs.samples, cfg.version)
     required = MEASUREMENTS if cfg.require_all_measurements else group.source_columns
-    cleaning = cleaning_counts(inputs.samples, classes, tuple(required), cfg.version)
+    # Independent Spark jobs are submitted together so the cluster stays busy:
+    # the cleaning report with the prepared table, then the final fit with the
+    # cross-validation folds.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        counting = pool.submit(cleaning_counts, inputs.samples, classes, tuple(required), cfg.version)
+        prepared = prepare(spark, inputs, cfg)
+        cleaning = counting.result()
     spark.createDataFrame(
         [
             (
@@ -254,12 +260,13 @@ def train_job(spark: SparkSession, inputs: TrainingInputs, cfg: TrainConfig, out
         "rows_read long, rows_current long, dropped_unknown_label long, dropped_missing_value long, rows_clean long",
     ).write.mode("overwrite").parquet(f"{output_dir}/cleaning")
 
-    prepared = prepare(spark, inputs, cfg)
     split_counts = {r["split"]: int(r["count"]) for r in prepared.data.groupBy("split").count().collect()}
     rows_train, rows_test = split_counts.get("train", 0), split_counts.get("test", 0)
 
-    fit = fit_model(prepared, cfg)
-    folds = cross_validate(spark, prepared, cfg)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fitting = pool.submit(fit_model, prepared, cfg)
+        folds = cross_validate(spark, prepared, cfg)
+        fit = fitting.result()
     cv_mean, cv_std = cv_summary(folds)
 
     scored = predict_prepared(fit.artifact, prepared.data)
