@@ -216,6 +216,23 @@ def stored_input_example(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(i + 1, r[KEY], *[r[n] for n in names]) for i, r in enumerate(rows)], schema)
 
 
+def cleaning_report(spark: SparkSession, tables_dir: str, version: int | None = None) -> DataFrame:
+    """Rows read, current samples and samples dropped by each cleaning rule.
+
+    The same counts the training job records before fitting: a current sample
+    is dropped for an unknown (or null) class code, else for a null or NaN
+    measurement. A sample whose tied current rows differ counts as clean when
+    any of them is.
+    """
+    from petalwise.operators.samples import cleaning_counts
+
+    c = cleaning_counts(_samples(spark, tables_dir), _classes(spark, tables_dir), MEASUREMENTS, version)
+    return spark.createDataFrame(
+        [(c.rows_read, c.rows_current, c.dropped_unknown_label, c.dropped_missing_value, c.rows_clean)],
+        "rows_read long, rows_current long, dropped_unknown_label long, dropped_missing_value long, rows_clean long",
+    )
+
+
 # ------------------------------------------------------- splits and folds
 
 
@@ -459,6 +476,29 @@ UNION ALL SELECT "check", CAST(observed AS BIGINT), observed = 0 FROM v
 UNION ALL SELECT "check", CAST(observed AS BIGINT), observed >= 2 FROM k
 """
 
+CLEANING_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM flower_samples),
+r AS (SELECT *, rank() OVER (PARTITION BY sample_id ORDER BY table_version DESC, ingested_at DESC) AS rk FROM d),
+cur AS (SELECT * FROM r WHERE rk = 1),
+f AS (
+  SELECT sample_id,
+    coalesce(species_encoded IN (SELECT class_code FROM class_labels), false) AS code_ok,
+    coalesce(species_encoded IN (SELECT class_code FROM class_labels), false)
+      AND sepal_length IS NOT NULL AND NOT isnan(sepal_length)
+      AND sepal_width IS NOT NULL AND NOT isnan(sepal_width)
+      AND petal_length IS NOT NULL AND NOT isnan(petal_length)
+      AND petal_width IS NOT NULL AND NOT isnan(petal_width) AS clean
+  FROM cur
+),
+s AS (SELECT sample_id, max(CAST(code_ok AS INT)) AS code_ok, max(CAST(clean AS INT)) AS clean FROM f GROUP BY sample_id)
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM flower_samples) AS rows_read,
+       CAST(count(*) AS BIGINT) AS rows_current,
+       CAST(sum(1 - code_ok) AS BIGINT) AS dropped_unknown_label,
+       CAST(sum(code_ok - clean) AS BIGINT) AS dropped_missing_value,
+       CAST(sum(clean) AS BIGINT) AS rows_clean
+FROM s
+"""
+
 INPUT_EXAMPLE_SQL = CURRENT_SAMPLES_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY sample_id) AS BIGINT) AS row_pos, sample_id,
        sepal_length AS bloom_sepal_len_cm_v1, sepal_width AS bloom_sepal_wid_cm_v1,

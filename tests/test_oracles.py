@@ -16,6 +16,7 @@ CASES = [
     (P.sample_snapshot, P.SCAN_SNAPSHOT_SQL),
     (P.dataset_profile, P.DATASET_PROFILE_SQL),
     (P.dataset_checks, P.DATASET_CHECKS_SQL),
+    (P.cleaning_report, P.CLEANING_REPORT_SQL),
     (P.raw_features, P.FEATURE_RAW_SQL),
     (P.ratio_features, P.FEATURE_RATIO_SQL),
     (P.product_features, P.FEATURE_PRODUCT_SQL),
@@ -53,7 +54,7 @@ def test_tiny_tables(spark, tiny_dir, job, sql):
 
 
 ODD_CASES = [c for c in CASES if c[0] in (
-    P.sample_snapshot, P.dataset_checks, P.group_features, P.feature_vectors, P.class_distribution,
+    P.sample_snapshot, P.dataset_checks, P.cleaning_report, P.group_features, P.feature_vectors, P.class_distribution,
     P.stratified_split, P.stratified_folds, P.scaled_robust, E.report_by_version, E.confusion_by_version,
     E.score_columns_batch, E.label_scores,
 )]
