@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalwise.functions.classes import ClassMap
-from petalwise.functions.features import CompiledGroup, _quote
-from petalwise.operators.learners import FEATURES_VEC, PROBA, FittedLearner
+from petalwise.functions.features import CompiledGroup
+from petalwise.operators.learners import FEATURES_VEC, FittedLearner
 from petalwise.operators.scaling import ScaleStat, scale_statement
 
 SCALED_PREFIX = "_z_"
@@ -160,9 +160,3 @@ def feature_columns(artifact: ModelArtifact) -> list:
     """Saved feature formulas as columns (as scoring computes them)."""
     return [F.expr(s).alias(n) for n, s in zip(artifact.meta["features"], artifact.meta["feature_sql"])]
 
-
-def quoted(name: str) -> str:
-    return _quote(name)
-
-
-PROBA_COL = PROBA

@@ -22,9 +22,9 @@ from petalwise.functions.features import CompiledGroup, _quote, double_literal
 from petalwise.operators import metrics as M
 from petalwise.operators.artifact import ModelArtifact, load_artifact
 from petalwise.operators.learners import PROBA
-from petalwise.operators.samples import KEY, holdout_split
-from petalwise.operators.scaling import ScaleStat, fit_statistics, scaled_sql
-from petalwise.operators.scoring import eligible, predictions, score, stamp
+from petalwise.operators.samples import KEY
+from petalwise.operators.scaling import ScaleStat, fit_statistics
+from petalwise.operators.scoring import predictions, score, stamp
 from petalwise.plans.training import (
     TrainConfig,
     load_inputs,
