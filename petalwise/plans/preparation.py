@@ -520,7 +520,11 @@ FROM hashed
 _QUOTAS = """,
 n AS (SELECT count(*) AS n, CAST(ceil(CAST(0.2 AS DOUBLE) * count(*)) AS BIGINT) AS t FROM hashed),
 cc AS (SELECT label, count(*) AS nc FROM hashed GROUP BY label),
-q0 AS (SELECT cc.label, (cc.nc * n.t) / n.n AS share, floor((cc.nc * n.t) / n.n) AS base, n.t FROM cc JOIN n ON true),
+q0 AS (
+  SELECT label, (nc * (SELECT t FROM n)) / (SELECT n FROM n) AS share,
+         floor((nc * (SELECT t FROM n)) / (SELECT n FROM n)) AS base, (SELECT t FROM n) AS t
+  FROM cc
+),
 q AS (
   SELECT label, base + CASE WHEN row_number() OVER (ORDER BY share - base DESC, label)
                               <= t - sum(base) OVER () THEN 1 ELSE 0 END AS quota
@@ -607,8 +611,10 @@ st AS (SELECT
 ) + """
 FROM tr)
 SELECT sp.sample_id, sp.label, sp.split,
-""" + ",\n".join(f"(sp.{f} - st.m_{i}) / st.s_{i} AS {f}" for i, f in enumerate(_ALL_V1_NAMES.split(", "))) + """
-FROM sp JOIN st ON true
+""" + ",\n".join(
+    f"(sp.{f} - (SELECT m_{i} FROM st)) / (SELECT s_{i} FROM st) AS {f}" for i, f in enumerate(_ALL_V1_NAMES.split(", "))
+) + """
+FROM sp
 """
 
 
