@@ -18,6 +18,7 @@ reach the learners through ``weightCol``.
 
 from __future__ import annotations
 
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -107,13 +108,19 @@ class FittedLearner:
 
 
 def _params(learner: str, overrides: dict | None) -> dict:
+    """Defaults updated with ``overrides``; unknown names are dropped with a warning."""
     if learner not in LEARNERS:
         raise ValueError(f"unknown learner {learner!r}; choose one of {LEARNERS}")
     p = dict(DEFAULTS[learner])
-    unknown = set(overrides or {}) - set(p) - {"min_samples_split", "class_weight", "random_state"}
+    accepted = set(p) | {"class_weight", "random_state", "min_samples_split"}
+    given = dict(overrides or {})
+    unknown = sorted(set(given) - accepted)
     if unknown:
-        raise ValueError(f"unknown hyperparameters for {learner}: {sorted(unknown)}")
-    p.update(overrides or {})
+        warnings.warn(f"ignoring hyperparameters {unknown} that {learner} does not take", stacklevel=3)
+    split = given.pop("min_samples_split", 2)
+    if split != 2:
+        warnings.warn("min_samples_split has no MLlib equivalent and is ignored", stacklevel=3)
+    p.update({k: v for k, v in given.items() if k in accepted})
     return p
 
 

@@ -121,13 +121,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def read_records(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a file of records, choosing the format by the path suffix.
 
-    CSV needs a schema; nested columns of ``schema`` are read as JSON text
-    and parsed back into their declared types.
+    With a schema, nested columns of ``schema`` are read as JSON text and
+    parsed back into their declared types. Without one, CSV column types are
+    inferred (one extra pass over the files).
     """
     if is_parquet_path(path):
         return read_parquet(spark, path, schema)
     if schema is None:
-        raise ValueError("reading CSV needs the declared schema")
+        return spark.read.options(**_CSV_READ, inferSchema="true").csv(path)
     flat = read_csv(spark, path, csv_schema(schema))
     cols = []
     for f in schema.fields:

@@ -350,3 +350,23 @@ def test_nested_json_keeps_null_fields(spark):
     df = spark.createDataFrame([(None, "m", "2")], "p array<double>, n string, v string")
     j = df.select(F.to_json(nested_result(F.col("p"), CLASSES3, F.col("n"), F.col("v")), {"ignoreNullFields": "false"})).first()[0]
     assert set(json.loads(j)) == {"prediction", "predicted_label", "model_name", "model_version", "confidence", "probabilities"}
+
+
+def test_unknown_hyperparameters_are_dropped_with_a_warning():
+    from petalwise.operators.learners import _params
+
+    with pytest.warns(UserWarning):
+        p = _params("random_forest", {"n_estimators": 7, "bogus": 1})
+    assert p["n_estimators"] == 7 and "bogus" not in p
+    with pytest.warns(UserWarning):
+        _params("random_forest", {"min_samples_split": 4})
+    with pytest.raises(ValueError):
+        _params("svm", None)
+
+
+def test_csv_without_schema_infers_types(spark, tmp_path):
+    df = spark.createDataFrame([(1, 2.5, "a"), (2, None, "b")], "id long, x double, s string")
+    path = str(tmp_path / "plain.csv")
+    write_records(df, path)
+    back = read_records(spark, path)
+    assert dict(back.dtypes) == {"id": "int", "x": "double", "s": "string"} and back.count() == 2
