@@ -35,7 +35,7 @@ def seeded_hash(key: Column, seed: int) -> Column:
     return F.md5(F.concat(F.lit(str(int(seed))), F.lit(":"), key.cast("string")))
 
 
-def test_count(n: int, test_size: float) -> int:
+def holdout_size(n: int, test_size: float) -> int:
     """``ceil(test_size * n)`` computed in doubles."""
     if not 0.0 < float(test_size) < 1.0:
         raise ValueError("test_size must lie strictly between 0 and 1")
@@ -50,7 +50,7 @@ def stratified_quotas(class_counts: Mapping[int, int], test_size: float) -> dict
     lower class code.
     """
     n = sum(class_counts.values())
-    t = test_count(n, test_size)
+    t = holdout_size(n, test_size)
     share = {c: (m * t) / n for c, m in class_counts.items()}
     quota = {c: math.floor(s) for c, s in share.items()}
     left = t - sum(quota.values())
@@ -165,7 +165,7 @@ def split_stratified(
 def split_random(df: DataFrame, test_size: float = 0.2, seed: int = 42, key: str = "sample_id") -> DataFrame:
     """Add ``split`` with exactly ``ceil(test_size * n)`` seeded test rows."""
     n = df.count()
-    quota = {0: test_count(n, test_size)}
+    quota = {0: holdout_size(n, test_size)}
     hashed = df.withColumn(HASH, seeded_hash(F.col(key), seed)).withColumn("_all", F.lit(0))
     out = select_lowest(hashed, "_all", quota, {0: n}, key, "_is_test")
     return out.withColumn("split", F.when(F.col("_is_test"), "test").otherwise("train")).drop(
