@@ -158,6 +158,7 @@ def _fold_scores(prepared: Prepared, folded: DataFrame, cfg: TrainConfig, fold:
         "accuracy": float(row["accuracy"]),
         "macro_f1": float(row["macro_f1"]),
         "n_val": int(row["n_rows"]),
+        "stats": fit.stats,
     }
 
 

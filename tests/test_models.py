@@ -90,6 +90,10 @@ def test_learners_fit_and_reload(spark, inputs, tmp_path, learner):
     before = {r["sample_id"]: (r["prediction"], tuple(r["probability"])) for r in predictions(fit.artifact, raw, ["sample_id"]).collect()}
     after = {r["sample_id"]: (r["prediction"], tuple(r["probability"])) for r in predictions(loaded, raw, ["sample_id"]).collect()}
     assert before == after
+    # Raw rows scored through the saved formulas and scaling give exactly what
+    # the training-side rows give: inference applies the saved statistics.
+    prepared_side = {r["sample_id"]: (r["prediction"], tuple(r["probability"])) for r in scored}
+    assert prepared_side == before
     imp = importances(fit, prepared.features)
     assert len(imp) == 4 and all(v >= 0 for _, v in imp)
     if learner != "logistic_regression":
@@ -122,6 +126,10 @@ def test_cross_validation_refits_per_fold(spark, inputs):
     assert [f["fold"] for f in folds] == [0, 1, 2]
     assert sum(f["n_val"] for f in folds) == n_train and all(f["n_train"] + f["n_val"] == n_train for f in folds)
     assert cross_validate(spark, prepared, TrainConfig(group="base", cv_folds=0)) == []
+    # Scaling is refitted on each fold's own training rows.
+    full = fit_model(prepared, cfg).stats
+    assert all(f["stats"] != full for f in folds)
+    assert len({tuple(f["stats"]) for f in folds}) == 3
 
 
 def test_train_job_then_revalidate_and_stream(spark, inputs, tmp_path):
