@@ -33,7 +33,7 @@ from petalwise.plans.training import (
     train_job,
 )
 from petalwise.session import scratch_path
-from petalwise.sources.files import REQUEST_SCHEMA, read_records, write_records
+from petalwise.sources.files import REQUEST_SCHEMA, csv_schema, read_csv, read_records, write_records
 from petalwise.sources.tables import MEASUREMENTS, read_table
 
 # --------------------------------------------------------- feature state
@@ -158,8 +158,6 @@ def inference_job(
     write_records(scored, output_path)
     if output_path.endswith(".parquet"):
         return spark.read.parquet(output_path)
-    from petalwise.sources.files import csv_schema, read_csv
-
     return read_csv(spark, output_path, csv_schema(scored.schema))
 
 
