@@ -90,12 +90,13 @@ def csv_schema(schema: StructType) -> StructType:
 def flatten_for_csv(df: DataFrame) -> DataFrame:
     """Replace each nested column by ``<name>_json`` holding its JSON text.
 
-    ``to_json`` gives null for a null value, so null stays an empty field.
+    Null fields inside a struct are written as JSON ``null`` rather than
+    left out; a null value as a whole stays an empty field.
     """
     cols = []
     for f in df.schema.fields:
         if _is_nested(f.dataType):
-            cols.append(F.to_json(F.col(f.name)).alias(f"{f.name}_json"))
+            cols.append(F.to_json(F.col(f.name), {"ignoreNullFields": "false"}).alias(f"{f.name}_json"))
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)
