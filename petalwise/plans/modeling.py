@@ -16,6 +16,7 @@ from petalwise.operators import metrics as M
 from petalwise.operators.samples import KEY, LABEL
 from petalwise.plans.training import (
     TrainConfig,
+    assign_folds,
     cross_validate,
     cv_summary,
     evaluate,
@@ -103,12 +104,13 @@ def learner_comparison(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
     inputs = load_inputs(spark, tables_dir)
     base = TrainConfig(split="holdout", cv_folds=k)
     prepared = prepare(spark, inputs, base)
+    folded = assign_folds(spark, prepared, k, base.seed) if k else None
 
     def run(learner: str):
         cfg = TrainConfig(learner=learner, split="holdout", cv_folds=k)
         fit = fit_model(prepared, cfg)
         val = evaluate(predict_prepared(fit.artifact, prepared.test())).first()
-        mean, std = cv_summary(cross_validate(spark, prepared, cfg))
+        mean, std = cv_summary(cross_validate(spark, prepared, cfg, folded))
         acc, f1 = float(val["accuracy"]), float(val["macro_f1"])
         return (learner, acc, f1, mean, std, acc >= 0.85 and f1 >= 0.85)
 

@@ -162,17 +162,25 @@ def _fold_scores(prepared: Prepared, folded: DataFrame, cfg: TrainConfig, fold:
     }
 
 
-def cross_validate(spark: SparkSession, prepared: Prepared, cfg: TrainConfig) -> list[dict]:
+def assign_folds(spark: SparkSession, prepared: Prepared, k: int, seed: int) -> DataFrame:
+    """Training rows with their stratified ``fold``, written once."""
+    return materialize(spark, kfold_stratified(prepared.train().drop("split"), k, seed), "folds")
+
+
+def cross_validate(
+    spark: SparkSession, prepared: Prepared, cfg: TrainConfig, folded: DataFrame | None = None
+) -> list[dict]:
     """Stratified k-fold over the training rows, scaling refitted per fold.
 
     The fold fits are independent Spark jobs and run from a small thread
-    pool. ``cv_folds = 0`` disables cross-validation.
+    pool. ``cv_folds = 0`` disables cross-validation. ``folded`` lets several
+    learners share one fold assignment.
     """
     k = int(cfg.cv_folds)
     if k == 0:
         return []
-    train = prepared.train().drop("split")
-    folded = materialize(spark, kfold_stratified(train, k, cfg.seed), "folds")
+    if folded is None:
+        folded = assign_folds(spark, prepared, k, cfg.seed)
     n_train = folded.count()
     with ThreadPoolExecutor(max_workers=k) as pool:
         results = list(pool.map(lambda f: _fold_scores(prepared, folded, cfg, f), range(k)))
