@@ -195,3 +195,9 @@ def test_logistic_regression_reaches_the_stated_optimum(spark, inputs):
     resid = (p - np.eye(k)[y]) * w[:, None]
     assert np.abs(resid.T @ x + coef).max() < 1e-3
     assert np.abs(resid.sum(0)).max() < 1e-3
+
+
+@pytest.mark.parametrize("version", [0, -3, 2])
+def test_training_pinned_to_a_missing_version_fails(spark, inputs, tmp_path, version):
+    with pytest.raises(ValueError):
+        train_job(spark, inputs, TrainConfig(group="base", version=version, cv_folds=0), str(tmp_path / "run"))
