@@ -58,11 +58,18 @@ def load_class_map(class_labels: DataFrame, code_col: str = "class_code", name_c
 
 
 def usable_probability(p: Column, k: int) -> Column:
-    """Non-null array with one entry per class and no NaN or null entry."""
+    """Non-null array with one entry per class and no NaN or null entry.
+
+    Built from plain array functions (no lambda), so it stays inside
+    whole-stage code generation: ``array_compact`` drops nulls, and Spark
+    orders NaN above every number, so ``array_max`` is NaN exactly when an
+    entry is.
+    """
     return (
         p.isNotNull()
         & (F.size(p) == F.lit(k))
-        & ~F.exists(p, lambda x: x.isNull() | F.isnan(x))
+        & (F.size(F.array_compact(p)) == F.lit(k))
+        & ~F.isnan(F.array_max(p))
     )
 
 
