@@ -72,7 +72,7 @@ class ClassProbabilities(Transformer, HasOutputCol, DefaultParamsReadable, Defau
         total = parts[0]
         for p in parts[1:]:
             total = total + p
-        return dataset.withColumn(out, F.array(*[p / total for p in parts]))
+        return dataset.withColumn(out, F.array(*[F.try_divide(p, total) for p in parts]))
 
 
 def balanced_weights(train: DataFrame, label: str = "label") -> tuple[DataFrame, dict[int, float]]:

@@ -370,3 +370,13 @@ def test_csv_without_schema_infers_types(spark, tmp_path):
     write_records(df, path)
     back = read_records(spark, path)
     assert dict(back.dtypes) == {"id": "int", "x": "double", "s": "string"} and back.count() == 2
+
+
+def test_snapshot_with_one_hot_group_of_copies(spark):
+    # One sample's exact copies make up a third of the table; the rest are distinct samples.
+    hot = [_sample(7, 2, 1)] * 3000
+    rest = [_sample(100 + i, 1 + i % 3, i) for i in range(6000)]
+    df = spark.createDataFrame(hot + rest, SAMPLE_SCHEMA).repartition(16)
+    cur = snapshot(df, 3)
+    assert cur.count() == 6001
+    assert cur.filter("sample_id = 7").count() == 1
