@@ -75,9 +75,16 @@ class ClassProbabilities(Transformer, HasOutputCol, DefaultParamsReadable, Defau
         return dataset.withColumn(out, F.array(*[F.try_divide(p, total) for p in parts]))
 
 
-def balanced_weights(train: DataFrame, label: str = "label") -> tuple[DataFrame, dict[int, float]]:
+def class_counts(train: DataFrame, label: str = "label") -> dict[int, int]:
+    """Rows per class present in ``train`` (one small aggregate)."""
+    return {int(r[0]): int(r[1]) for r in train.groupBy(label).count().collect()}
+
+
+def balanced_weights(
+    train: DataFrame, label: str = "label", counts: dict[int, int] | None = None
+) -> tuple[DataFrame, dict[int, float]]:
     """Weights ``n / (K * n_class)`` for the classes present in ``train``."""
-    counts = {int(r[0]): int(r[1]) for r in train.groupBy(label).count().collect()}
+    counts = class_counts(train, label) if counts is None else counts
     n = sum(counts.values())
     k = len(counts)
     weights = {c: n / (k * m) for c, m in counts.items()}
@@ -141,8 +148,9 @@ def fit_learner(
     data = with_class_count(train, k, label)
     weighted = p.get("class_weight") == "balanced"
     weights: dict[int, float] = {}
+    counts = class_counts(data, label)
     if weighted:
-        data, weights = balanced_weights(data, label)
+        data, weights = balanced_weights(data, label, counts)
     if learner == "random_forest":
         est = RandomForestClassifier(
             featuresCol=FEATURES_VEC,
@@ -160,7 +168,8 @@ def fit_learner(
         model = est.fit(data)
         return FittedLearner(learner, [model], ClassProbabilities(inputCols=["_prob_vec"], mode="direct"), {"weights": weights})
     if learner == "logistic_regression":
-        total_weight = sum(weights[c] * m for c, m in _class_counts(data, label).items()) if weighted else float(data.count())
+        # Balanced weights sum to the row count: sum_c n_c * n / (K * n_c) = n.
+        total_weight = float(sum(counts.values()))
         est = LogisticRegression(
             featuresCol=FEATURES_VEC,
             labelCol="_label",
@@ -179,20 +188,17 @@ def fit_learner(
             est.setWeightCol(WEIGHT)
         model = est.fit(data)
         return FittedLearner(learner, [model], ClassProbabilities(inputCols=["_prob_vec"], mode="direct"), {"weights": weights})
-    return _fit_boosting(data, class_codes, p, weighted)
-
+    return _fit_boosting(data, class_codes, p, weighted, set(counts))
 
-def _class_counts(df: DataFrame, label: str) -> dict[int, int]:
-    return {int(r[0]): int(r[1]) for r in df.groupBy(label).count().collect()}
 
-
-def _fit_boosting(data: DataFrame, class_codes: tuple[int, ...], p: dict, weighted: bool) -> FittedLearner:
+def _fit_boosting(
+    data: DataFrame, class_codes: tuple[int, ...], p: dict, weighted: bool, present: set[int]
+) -> FittedLearner:
     """One binary boosted model per class, fitted concurrently.
 
     The binary fits are independent Spark jobs; running them from a small
     thread pool keeps the cluster busy while each fit iterates.
     """
-    present = set(_class_counts(data, "label"))
     data = data.persist()
 
     def fit_one(code: int):
