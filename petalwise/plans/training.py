@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from petalwise.functions.classes import ClassMap, load_class_map
+from petalwise.functions.classes import ClassMap, argmax_lowest, load_class_map
 from petalwise.functions.features import CompiledGroup, compile_group
 from petalwise.operators import metrics as M
 from petalwise.operators.artifact import (
@@ -31,9 +31,8 @@ from petalwise.operators.learners import PROBA, fit_learner, linear_importances,
 from petalwise.operators.samples import KEY, LABEL, clean_samples, cleaning_counts, holdout_split
 from petalwise.operators.scaling import ScaleStat, fit_statistics
 from petalwise.operators.split import kfold_stratified, split_stratified
-from petalwise.functions.classes import argmax_lowest
 from petalwise.session import scratch_path
-from petalwise.sources.tables import MEASUREMENTS, read_table
+from petalwise.sources.tables import MEASUREMENTS, check_version, read_table
 
 
 @dataclass
@@ -245,8 +244,6 @@ def train_job(spark: SparkSession, inputs: TrainingInputs, cfg: TrainConfig, out
     classes = load_class_map(inputs.class_labels)
     group = compile_group(inputs.catalog, inputs.groups, cfg.group, inputs.samples.columns)
     if cfg.version is not None:
-        from petalwise.sources.tables import check_version
-
         check_version(inputs.samples, cfg.version)
     required = MEASUREMENTS if cfg.require_all_measurements else group.source_columns
     # Independent Spark jobs are submitted together so the cluster stays busy:
