@@ -187,3 +187,21 @@ def train_from_snapshot(spark: SparkSession, tables_dir: str, version: int = 12)
         "val_macro_f1",
         "passed",
     )
+
+
+def _train_job_outputs(spark: SparkSession, tables_dir: str) -> str:
+    """Run the training job (cross-validation does not change the model or its
+    test-split reports, so it is off) and return its output folder."""
+    out = scratch_path(spark, "train_job")
+    train_job(spark, load_inputs(spark, tables_dir), TrainConfig(cv_folds=0), out).collect()
+    return out
+
+
+def training_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classification report of the model the training job fits, on its test split."""
+    return spark.read.parquet(f"{_train_job_outputs(spark, tables_dir)}/classification_report")
+
+
+def training_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion matrix of the model the training job fits, on its test split."""
+    return spark.read.parquet(f"{_train_job_outputs(spark, tables_dir)}/confusion_matrix")

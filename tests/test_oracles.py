@@ -135,3 +135,16 @@ def test_scoring_laws(spark, tiny_dir):
     assert "device_json" in flat.columns and "tags_json" in flat.columns and flat.count() == batch.count()
     parsed = read_records(spark, csv_out, batch.schema).select(*cols)
     assert parsed.exceptAll(batch.select(*cols)).count() == 0
+
+
+def test_training_reports(spark, tiny_dir):
+    from petalwise.plans import modeling as MO
+
+    report = {r["row_label"]: r for r in MO.training_report(spark, tiny_dir).collect()}
+    cm = MO.training_confusion_matrix(spark, tiny_dir).collect()
+    assert {"accuracy", "macro avg", "weighted avg"} <= set(report)
+    n_test = report["accuracy"]["support"]
+    assert sum(r["n"] for r in cm) == n_test
+    classes = {r["true_label"] for r in cm}
+    assert len(cm) == len(classes) ** 2
+    assert sum(r["support"] for k, r in report.items() if k not in ("accuracy", "macro avg", "weighted avg")) == n_test
