@@ -31,3 +31,31 @@ def test_quotas_are_exact_and_proportional(counts, test_size):
     for b in bumped:
         for k in kept:
             assert (rem[b], -b) >= (rem[k], -k)
+
+
+@settings(max_examples=12, deadline=None)
+@given(pairs=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 3)), min_size=1, max_size=40))
+def test_metrics_match_brute_force(spark, pairs):
+    from petalwise.operators import metrics as M
+
+    df = spark.createDataFrame(pairs, "label long, prediction long")
+    per = {r["label"]: r for r in M.per_class(M.count_table(df, []), []).collect()}
+    summ = M.summary(M.per_class(M.count_table(df, []), []), []).first()
+    classes = sorted({a for a, _ in pairs} | {b for _, b in pairs})
+    f1s, precs, recs, support = {}, {}, {}, {}
+    for c in classes:
+        tp = sum(1 for a, b in pairs if a == c and b == c)
+        true = sum(1 for a, _ in pairs if a == c)
+        pred = sum(1 for _, b in pairs if b == c)
+        precs[c] = tp / pred if pred else 0.0
+        recs[c] = tp / true if true else 0.0
+        f1s[c] = 2 * tp / (true + pred) if true + pred else 0.0
+        support[c] = true
+        assert per[c]["tp"] == tp and per[c]["support"] == true and per[c]["n_predicted"] == pred
+    assert set(per) == set(classes)
+    n = len(pairs)
+    assert math.isclose(summ["accuracy"], sum(1 for a, b in pairs if a == b) / n)
+    assert math.isclose(summ["macro_f1"], sum(f1s.values()) / len(classes))
+    assert math.isclose(summ["macro_precision"], sum(precs.values()) / len(classes))
+    assert math.isclose(summ["macro_recall"], sum(recs.values()) / len(classes))
+    assert math.isclose(summ["weighted_f1"], sum(f1s[c] * support[c] for c in classes) / n)
