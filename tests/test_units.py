@@ -380,3 +380,20 @@ def test_snapshot_with_one_hot_group_of_copies(spark):
     cur = snapshot(df, 3)
     assert cur.count() == 6001
     assert cur.filter("sample_id = 7").count() == 1
+
+
+def test_folds_equal_a_brute_force_assignment(spark):
+    import hashlib
+
+    df = _keyed(spark, 517, classes=3)
+    got = {r["sample_id"]: r["fold"] for r in kfold_stratified(df, 5, seed=42).collect()}
+    rows = [(r["sample_id"], r["label"]) for r in df.collect()]
+    want, offset = {}, 0
+    for c in sorted({lab for _, lab in rows}):
+        members = sorted(
+            (hashlib.md5(f"42:{k}".encode()).hexdigest(), k) for k, lab in rows if lab == c
+        )
+        for rank, (_, k) in enumerate(members, start=1):
+            want[k] = (offset + rank - 1) % 5
+        offset += len(members)
+    assert got == want
