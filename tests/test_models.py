@@ -201,3 +201,27 @@ def test_logistic_regression_reaches_the_stated_optimum(spark, inputs):
 def test_training_pinned_to_a_missing_version_fails(spark, inputs, tmp_path, version):
     with pytest.raises(ValueError):
         train_job(spark, inputs, TrainConfig(group="base", version=version, cv_folds=0), str(tmp_path / "run"))
+
+
+def test_stream_resumes_without_rescoring_or_skipping(spark, inputs, tmp_path):
+    from petalwise.streaming import score_stream as S
+
+    cfg = TrainConfig(group="base", params=FAST["random_forest"], cv_folds=0)
+    model = train_job(spark, inputs, cfg, str(tmp_path / "run")).first()["model_path"]
+    records = inputs.samples.select(
+        F.col("sample_id").alias("request_id"), "sepal_length", "sepal_width", "petal_length", "petal_width"
+    )
+    incoming, out, chk = tmp_path / "incoming", str(tmp_path / "out"), str(tmp_path / "chk")
+    records.filter("sample_id <= 90").write.mode("append").parquet(str(incoming))
+    first = S.start_scoring(spark, model, str(incoming), out, chk, "m", path_glob="*.parquet")
+    first.awaitTermination()
+    n_first = spark.read.parquet(out).count()
+    # A second delivery arrives while the query is stopped; the restart scores only it.
+    records.filter("sample_id > 90").write.mode("append").parquet(str(incoming))
+    second = S.start_scoring(spark, model, str(incoming), out, chk, "m", path_glob="*.parquet")
+    second.awaitTermination()
+    got = spark.read.parquet(out)
+    batch = score(load_artifact(spark, model), records)
+    assert n_first == 90 and got.count() == batch.count()
+    assert got.select(*batch.columns).exceptAll(batch).count() == 0
+    assert got.groupBy("request_id").count().filter("count > 1").count() == 0
