@@ -70,14 +70,26 @@ def start_scoring(
     available_now: bool = True,
     path_glob: str | None = None,
     processing_time: str = "30 seconds",
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the scoring stream into a Parquet folder with a checkpoint.
 
     With ``available_now`` the query processes what is there and stops;
-    otherwise it polls every ``processing_time``.
+    otherwise it polls every ``processing_time``. ``max_files_per_trigger``
+    caps each micro-batch so a large backlog is worked off in steps (all of
+    it is still scored).
     """
     artifact = load_artifact(spark, model_path)
-    stream = scored_stream(spark, artifact, input_dir, model_name, model_version, model_alias, path_glob=path_glob)
+    stream = scored_stream(
+        spark,
+        artifact,
+        input_dir,
+        model_name,
+        model_version,
+        model_alias,
+        path_glob=path_glob,
+        max_files_per_trigger=max_files_per_trigger,
+    )
     writer = (
         stream.writeStream.format("parquet")
         .outputMode("append")

@@ -218,7 +218,9 @@ def test_stream_resumes_without_rescoring_or_skipping(spark, inputs, tmp_path):
     n_first = spark.read.parquet(out).count()
     # A second delivery arrives while the query is stopped; the restart scores only it.
     records.filter("sample_id > 90").write.mode("append").parquet(str(incoming))
-    second = S.start_scoring(spark, model, str(incoming), out, chk, "m", path_glob="*.parquet")
+    second = S.start_scoring(
+        spark, model, str(incoming), out, chk, "m", path_glob="*.parquet", max_files_per_trigger=1
+    )
     second.awaitTermination()
     got = spark.read.parquet(out)
     batch = score(load_artifact(spark, model), records)
