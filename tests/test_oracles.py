@@ -148,3 +148,21 @@ def test_training_reports(spark, tiny_dir):
     classes = {r["true_label"] for r in cm}
     assert len(cm) == len(classes) ** 2
     assert sum(r["support"] for k, r in report.items() if k not in ("accuracy", "macro avg", "weighted avg")) == n_test
+
+
+def test_approximate_robust_statistics_respect_the_rank_bound(spark, tiny_dir):
+    import bisect
+
+    approx = {r["feature"]: r for r in P.robust_statistics_approx(spark, tiny_dir).collect()}
+    data, names = P._measured_with_names(spark, tiny_dir)
+    train = data.filter("split = 'train'")
+    for name in names:
+        values = sorted(r[0] for r in train.select(name).collect())
+        m = len(values)
+        for q, col in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+            v = approx[name][col]
+            lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v) - 1
+            exact = q * (m - 1)
+            assert lo <= hi, "the value is one of the training values"
+            assert lo - 0.001 * m - 1 <= exact <= hi + 0.001 * m + 1
+        assert approx[name]["center"] == approx[name]["median"]
