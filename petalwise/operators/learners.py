@@ -32,6 +32,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from petalwise.session import ensure_checkpoint_dir
+
 LEARNERS = ("random_forest", "logistic_regression", "gradient_boosting")
 FEATURES_VEC = "_features"
 WEIGHT = "_weight"
@@ -199,6 +201,7 @@ def _fit_boosting(
     The binary fits are independent Spark jobs; running them from a small
     thread pool keeps the cluster busy while each fit iterates.
     """
+    ensure_checkpoint_dir(data.sparkSession)
     data = data.persist()
 
     def fit_one(code: int):

@@ -2,40 +2,30 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_FALLBACK: dict[str, str] = {}
-
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for artifacts, checkpoints and written intermediates.
 
-    The cluster names it in ``spark.checkpoint.dir``. When that is unset and
-    Spark runs in local mode (tests, laptops) a private temporary folder is
-    created once per application and registered as the checkpoint folder. On a
-    cluster an unset setting is an error: a machine-local folder would not be
-    visible to the executors.
+    The cluster names it in ``spark.checkpoint.dir``. Where that is unset, a
+    folder under the session's warehouse (``spark.sql.warehouse.dir``) serves,
+    as executors reach the warehouse too.
     """
-    conf = spark.sparkContext.getConf()
-    configured = conf.get("spark.checkpoint.dir", None) or spark.conf.get(
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
         "spark.checkpoint.dir", None
     )
     if configured:
         return configured.rstrip("/")
-    app_id = spark.sparkContext.applicationId
-    if app_id in _LOCAL_FALLBACK:
-        return _LOCAL_FALLBACK[app_id]
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    folder = tempfile.mkdtemp(prefix="petalwise-")
-    spark.sparkContext.setCheckpointDir(folder + "/rdd-checkpoints")
-    _LOCAL_FALLBACK[app_id] = folder
-    return folder
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/petalwise-work"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give RDD checkpoints (MLlib's boosting writes them) a folder if none is set."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(work_dir(spark) + "/rdd-checkpoints")
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
