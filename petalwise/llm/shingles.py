@@ -10,16 +10,15 @@ use, and only documents that share a segment are compared:
   below ``2**(k+1)``); a document is compared in its own band and, where
   sizes allow, with the band below.
 * The larger document of a pair needs just ``t + 1`` of its segments. It takes
-  the cheapest ones, those with a rare shingle, so that passages shared by
-  many documents bring no comparisons. Costs come from a bounded sample of
-  ``COST_SAMPLE`` documents; they steer the work, never the result.
+  those that the fewest documents share, mostly ones of its own, so passages
+  that many documents share bring no comparisons.
 * Sets that fill too few segments also use segments with one shingle removed,
   which find segments that differ by one, and failing that single shingles.
 
 Candidates are checked exactly on the whole texts. Equal sets are merged
-first, every group of candidates is first compared with one member, and only
-pairs that are still unconnected afterwards are compared with each other, so
-large groups of copies cost one comparison per document.
+first, every document is first compared with at most three others, and only
+candidates that are still unconnected afterwards are compared with each other,
+so large groups of copies cost a few comparisons per document.
 
 Shingles are compared by 64-bit hashes. A null or empty text, or one of white
 space only, has an empty set and links with nothing. Rows that share a
@@ -42,11 +41,11 @@ from petalwise.sources.tables import read_table
 
 WORDS = 5
 PERCENT = 75
-COST_SAMPLE = 3000
-COST_SLOTS = 1 << 22
 MEMBERS_PER_TASK = 500
 
-INDEX, PROBE, BOTH = 1, 2, 3
+# How a document uses a key: to be found and to search in its own band, to search in the band below,
+# and the same for the extra keys of sets that fill few segments.
+OWN, BELOW, OWN_EXTRA, BELOW_EXTRA = 1, 2, 3, 4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,50 +82,57 @@ def most_different(size: int, other: int, percent: int) -> int:
     return (100 - percent) * (size + other) // (100 + percent)
 
 
-def _segments(band: int) -> int:
-    return max(-(-4 * (1 << band) // 5), min(4 << band, 64))
-
-
-def _join_keys(shingles: np.ndarray, band: int, need: int, role: int, costs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Keys under which a set meets others of a band, with its role under each key."""
-    parts = np.uint64(_segments(band))
+def _parts(shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number and first position of every segment that sorted shingles fill in a band's partition."""
+    parts = np.uint64(max(-(-3 * (1 << band) // 4), min(4 << band, 64)))
     segment = ((shingles >> np.uint64(32)) * parts) >> np.uint64(32)
     starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
-    salt = _mix(segment[starts] + np.uint64(band << 40))
-    sums = np.add.reduceat(shingles, starts)
-    keys = _mix(sums + salt)
-    roles = np.full(len(keys), role & INDEX, np.int32)
-    if role & PROBE:
-        cost = np.minimum.reduceat(costs[shingles & np.uint64(COST_SLOTS - 1)], starts)
-        roles[np.argsort(cost, kind="stable")[: need + 1]] |= PROBE
-        keys, roles = keys[roles > 0], roles[roles > 0]
-    yield keys, roles
-
-    # The most differences this set can have with any partner of the band.
-    reach = max(need, most_different(len(shingles), 100 * len(shingles) // PERCENT, PERCENT)) if role & INDEX else need
-    if len(starts) > reach:
-        return
-    sizes = np.diff(np.append(starts, len(shingles)))
-    wide = np.repeat(sizes > 1, sizes)
-    less_one = _mix(np.repeat(sums, sizes) - shingles + np.repeat(salt, sizes))[wide]
-    near = np.unique(np.concatenate([_mix(sums + salt), less_one])) ^ np.uint64(1 << 62)
-    yield near, np.full(len(near), role, np.int32)
-    if np.minimum(sizes, 2).sum() <= reach:
-        single = _mix(shingles + np.uint64(band))
-        yield single, np.full(len(single), role, np.int32)
-
-
-def join_keys(shingles: np.ndarray, costs: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
-    """All join keys of a set and its role (index, probe or both) under each."""
-    size = len(shingles)
-    if not size:
-        return np.empty(0, np.uint64), np.empty(0, np.int32)
+    return segment[starts], starts
+
+
+def _bands(size: int, percent: int) -> list[tuple[int, int, int]]:
+    """Bands a set takes part in, its use of the keys there, and the most differences to a smaller partner."""
     band = size.bit_length() - 1
-    found = list(_join_keys(shingles, band, most_different(size, size, percent), BOTH, costs))
+    bands = [(band, OWN, most_different(size, size, percent))]
     largest_below = (1 << band) - 1
     if band and 100 * largest_below >= percent * size:
-        found += _join_keys(shingles, band - 1, most_different(size, largest_below, percent), PROBE, costs)
-    return np.concatenate([k for k, _ in found]), np.concatenate([r for _, r in found])
+        bands.append((band - 1, BELOW, most_different(size, largest_below, percent)))
+    return bands
+
+
+def spare_keys(shingles: np.ndarray, percent: int = PERCENT) -> list[int]:
+    """How many keys a set can leave out when it searches its own band and the band below."""
+    spare = [0, 0]
+    for band, use, most in _bands(len(shingles), percent) if len(shingles) else []:
+        spare[use - 1] = max(0, len(_parts(shingles, band)[1]) - most - 1)
+    return spare
+
+
+def join_keys(shingles: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+    """All join keys of a set and its use of each."""
+    size = len(shingles)
+    keys, uses = [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
+
+    def add(found: np.ndarray, use: int) -> None:
+        keys.append(found >> np.uint64(16))  # shorter keys are cheaper to shuffle, and candidates are checked anyway
+        uses.append(np.full(len(found), use, np.int32))
+
+    for band, use, most in _bands(size, percent) if size else []:
+        segment, starts = _parts(shingles, band)
+        salt = _mix(segment + np.uint64((band + 1) << 40))
+        sums = np.add.reduceat(shingles, starts)
+        whole = _mix(sums + salt)
+        add(whole, use)
+        if use == OWN:  # a larger partner can differ more
+            most = most_different(size, 100 * size // percent, percent)
+        if len(starts) > most:
+            continue
+        sizes = np.diff(np.append(starts, size))
+        less_one = _mix(np.repeat(sums + salt, sizes) - shingles)[np.repeat(sizes > 1, sizes)]
+        add(np.unique(np.concatenate([whole, less_one])) ^ np.uint64(1 << 62), use + 2)
+        if np.minimum(sizes, 2).sum() <= most:
+            add(_mix(shingles + np.uint64(band)), use + 2)
+    return np.concatenate(keys), np.concatenate(uses)
 
 
 def _summaries(texts: pa.Array) -> pa.Array:
@@ -136,57 +142,31 @@ def _summaries(texts: pa.Array) -> pa.Array:
         [
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+            pa.array([spare_keys(s) for s in sets], pa.list_(pa.int32())),
         ],
-        ["n_shingles", "content"],
+        ["n_shingles", "content", "spare"],
     )
 
 
-def _sampled_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = _WordHashes()
-    for batch in batches:
-        for text in batch["text"].to_pylist():
-            yield pa.RecordBatch.from_arrays([pa.array(shingle_set(text, hashes).view(np.int64))], ["shingle"])
-
-
-def shingle_costs(documents: DataFrame, n_rows: int) -> np.ndarray:
-    """How common shingles are, on a log scale by hash slot, from a bounded sample of documents."""
-    sample = documents.select("text").sample(min(1.0, COST_SAMPLE / max(n_rows, 1)), seed=5)
-    common = (
-        sample.mapInArrow(_sampled_shingles, "shingle long").groupBy("shingle").count().where("count > 1").toArrow()
-    )
-    costs = np.zeros(COST_SLOTS, np.uint8)
-    slots = common["shingle"].to_numpy().view(np.uint64) & np.uint64(COST_SLOTS - 1)
-    np.maximum.at(costs, slots, (8 * np.log2(common["count"].to_numpy())).astype(np.uint8))
-    return costs
-
-
-def _keyed(batches: Iterator[pa.RecordBatch], common: tuple[np.ndarray, np.ndarray], id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
-    costs = np.zeros(COST_SLOTS, np.uint8)
-    costs[common[0]] = common[1]
+def _keyed(batches: Iterator[pa.RecordBatch], id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
     hashes, seen = _WordHashes(), set()
     for batch in batches:
-        ids, keys, roles, sizes = [], [], [], []
-        waiting = 0
-        for row, (doc_id, text) in enumerate(zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()), 1):
-            shingles = shingle_set(text, hashes)
-            content = xxhash.xxh3_128_digest(shingles.tobytes())
+        ids, keys, uses, waiting = [], [], [], 0
+        for row, (doc_id, text) in enumerate(zip(batch["doc_id"], batch["text"]), 1):
+            shingles = shingle_set(text.as_py(), hashes)
+            content = xxhash.xxh3_64_intdigest(shingles.tobytes())
             if content not in seen:  # equal sets are merged anyway
                 seen.add(content)
-                k, r = join_keys(shingles, costs)
-                ids.append(doc_id), keys.append(k), roles.append(r), sizes.append(len(shingles))
+                k, u = join_keys(shingles)
+                ids.append(doc_id.as_py()), keys.append(k), uses.append(u)
                 waiting += len(k)
-            if waiting > 500_000 or (row == batch.num_rows and waiting):
-                lengths = [len(k) for k in keys]
+            if waiting > 200_000 or (row == batch.num_rows and waiting):
+                of_row = pa.array(np.repeat(np.arange(len(ids)), [len(k) for k in keys]))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate(keys).view(np.int64)),
-                        pa.array(ids, id_type).take(pa.array(np.repeat(np.arange(len(ids)), lengths))),
-                        pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
-                        pa.array(np.concatenate(roles)),
-                    ],
-                    ["key", "doc", "size", "role"],
+                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(ids, id_type).take(of_row), pa.array(np.concatenate(uses))],
+                    ["key", "doc", "use"],
                 )
-                ids, keys, roles, sizes, waiting = [], [], [], [], 0
+                ids, keys, uses, waiting = [], [], [], 0
 
 
 def _compared(batches: Iterator[pa.RecordBatch], percent: int, id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
@@ -245,28 +225,38 @@ def link_documents(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     id_type = texts.select("doc_id").limit(0).toArrow().schema.field(0).type
     name = texts.schema["doc_id"].dataType.simpleString()
-    summary = F.arrow_udf(_summaries, "struct<n_shingles:long,content:binary>")("text")
+    summary = F.arrow_udf(_summaries, "struct<n_shingles:long,content:binary,spare:array<int>>")("text")
     sets = stored(texts.select("doc_id", summary.alias("set")).select("doc_id", "set.*"), "shingle_sets")
     texts = texts.where("doc_id is not null")
-    first = sets.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first"))
-    alike = sets.where("content is not null and doc_id is not null").join(first, "content").select("doc_id", "first").distinct()
-
-    costs = shingle_costs(texts, sets.count())
-    common = (np.flatnonzero(costs), costs[costs > 0])
-    keyed = texts.mapInArrow(lambda batches: _keyed(batches, common, id_type), f"key long, doc {name}, size int, role int")
+    filled = sets.where("content is not null and doc_id is not null")
+    alike = filled.join(filled.groupBy("content").agg(F.min("doc_id").alias("first")), "content").select("doc_id", "first").distinct()
+
+    # Keys that several documents have, and for each document all but the most common ones it can spare.
+    keyed = texts.mapInArrow(lambda batches: _keyed(batches, id_type), f"key long, doc {name}, use int")
+    shared = keyed.withColumn("rows", F.count("*").over(Window.partitionBy("key"))).where("rows > 1")
+    limits = filled.groupBy("doc_id").agg(
+        F.min("n_shingles").cast("int").alias("size"),
+        F.min(F.get("spare", F.lit(0))).alias("spare"),
+        F.min(F.get("spare", F.lit(1))).alias("spare_below"),
+    )
+    costliest = Window.partitionBy("doc", "use").orderBy(F.desc("rows"), "key")
+    used = (
+        shared.join(limits.withColumnRenamed("doc_id", "doc"), "doc")
+        .withColumn("place", F.row_number().over(costliest))
+        .withColumn("searches", F.expr(f"use > {BELOW} or place > if(use = {OWN}, spare, spare_below)"))
+        .withColumn("found", F.col("use").isin(OWN, OWN_EXTRA))
+        .where("searches or found")
+    )
     same_key = Window.partitionBy("key")
+    mixed = F.struct(F.xxhash64("doc").alias("order"), "doc")
     groups = stored(
-        keyed.withColumn("head", F.min(F.struct("doc", "size")).over(same_key))
-        .withColumn("rows", F.count("*").over(same_key))
-        .withColumn("roles", F.bit_or("role").over(same_key))
-        .where("rows > 1 and roles = 3")
-        .select("key", "head", "doc", "size", "role"),
+        used.withColumn("useful", F.max("searches").over(same_key))
+        .withColumn("heads", F.array(F.min("doc").over(same_key), F.max("doc").over(same_key), F.min(mixed).over(same_key)["doc"]))
+        .where("useful")
+        .select("key", "doc", "size", "searches", "found", "heads"),
         "candidate_groups",
     )
 
-    def comparable(a: str, b: str):
-        return F.expr(f"100 * least({a}, {b}) >= {PERCENT} * greatest({a}, {b})")
-
     def distinct_sets(pairs: DataFrame) -> DataFrame:
         """The pairs as pairs of the first documents of their sets."""
         return (
@@ -277,14 +267,12 @@ def link_documents(documents: DataFrame) -> DataFrame:
             .distinct()
         )
 
-    # Compare every candidate with the head of its group.
-    spokes = stored(
-        groups.where("doc != head.doc")
-        .select(F.col("head.doc").alias("a"), F.col("doc").alias("b"), comparable("size", "head.size").alias("near"))
-        .distinct(),
-        "spokes",
+    # Compare each document with the first, the last and an arbitrary one of its candidates.
+    third = F.struct(F.xxhash64(F.col("heads")[2]).alias("order"), F.col("heads")[2].alias("doc"))
+    spokes = groups.groupBy("doc").agg(
+        F.array(F.min(F.col("heads")[0]), F.max(F.col("heads")[1]), F.min(third)["doc"]).alias("heads")
     )
-    tried = stored(distinct_sets(spokes.where("near").drop("near")), "pairs")
+    tried = stored(distinct_sets(spokes.select(F.explode("heads").alias("a"), F.col("doc").alias("b"))), "pairs")
     lowest = alike.groupBy("doc_id").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a != b")
     same_id = alike.join(lowest.select("doc_id", "a"), "doc_id").select("a", F.col("first").alias("b"))
     links = stored(_linked(tried, texts, PERCENT, id_type).union(same_id), "linked")
@@ -293,22 +281,16 @@ def link_documents(documents: DataFrame) -> DataFrame:
         found = connected_components(links).toDF("first", "component")
         return alike.join(found, "first", "left").select("doc_id", F.coalesce("component", "first").alias("component")).distinct()
 
-    # Then compare members of a group that are still apart.
-    reached = stored(components(links), "reached")
-    apart = (
-        spokes.join(reached.toDF("a", "component_a"), "a")
-        .join(reached.toDF("b", "component_b"), "b")
-        .where("component_a != component_b")
-        .select("a", "b")
-    )
-    open_keys = groups.join(apart, (F.col("head.doc") == F.col("a")) & (F.col("doc") == F.col("b"))).select("key").distinct()
-    open_groups = groups.join(open_keys, "key").join(reached.toDF("doc", "component"), "doc")
-    probes = open_groups.where(f"role & {PROBE} != 0").select("key", F.struct("doc", "size", "component").alias("x"))
-    indexed = open_groups.where(f"role & {INDEX} != 0").select("key", F.struct("doc", "size", "component").alias("y"))
+    # Then compare candidates that are still apart.
+    placed = groups.drop("heads").join(components(links).toDF("doc", "component"), "doc")
+    apart = F.min("component").over(same_key) != F.max("component").over(same_key)
+    still_open = stored(placed.withColumn("apart", apart).where("apart"), "open_groups")
+    member = F.struct("doc", "size", "component")
     rest = (
-        probes.join(indexed, "key")
+        still_open.where("searches").select("key", member.alias("x"))
+        .join(still_open.where("found").select("key", member.alias("y")), "key")
         .where("x.component != y.component")
-        .where(comparable("x.size", "y.size"))
+        .where(f"y.size <= x.size and 100 * y.size >= {PERCENT} * x.size")
         .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
         .distinct()
     )
