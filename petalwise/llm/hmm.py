@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from petalwise.llm.components import stored
 from petalwise.llm.language import held_out
-from petalwise.llm.wordblocks import unpack_refs, write_word_blocks
+from petalwise.llm.wordblocks import unpack_refs, word_blocks
 from petalwise.sources.tables import read_table
 
 STATES = 8
@@ -267,7 +267,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     training), ``train_tokens``, ``base_score`` (smoothed word frequencies
     alone) and ``score``; both scores are log10 probabilities.
     """
-    blocks = write_word_blocks(documents, words_of)
+    blocks = stored(word_blocks(documents, words_of), "word_blocks")
     counts, vocabulary = count_words(blocks)
     dictionaries = counts.groupBy("block").agg(F.collect_list(F.struct("at", "total", "class", "frequent")).alias("words"))
     name = documents.schema["doc_id"].dataType.simpleString()

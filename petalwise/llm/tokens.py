@@ -25,7 +25,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalwise.llm.wordblocks import unpack_refs, write_word_blocks
+from petalwise.llm.wordblocks import unpack_refs, word_blocks
 from petalwise.sources.tables import read_table
 
 # The published split pattern of the rank files, with white space as Unicode defines it.
@@ -88,20 +88,23 @@ def _assemble(batches: Iterator[pa.RecordBatch], id_type: pa.DataType) -> Iterat
 
 def encode_documents(documents: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of every whole ``text``."""
-    blocks = write_word_blocks(documents.select("doc_id", "text", F.lit(True).alias("held_out")), split_words)
+    blocks = word_blocks(documents.select("doc_id", "text", F.lit(True).alias("held_out")), split_words)
     words = (
-        blocks.select("block", F.posexplode("words").alias("at", "word"))
+        blocks.select(F.struct("block", "mark").alias("block"), F.posexplode("words").alias("at", "word"))
         .repartition("word")
         .sortWithinPartitions("word")
-        .mapInArrow(lambda batches: _encode_sorted(batches, ranks), "block long, at int, ids binary")
+        .mapInArrow(lambda batches: _encode_sorted(batches, ranks), "block struct<block:long,mark:long>, at int, ids binary")
     )
     dictionaries = words.groupBy("block").agg(F.collect_list(F.struct("at", "ids")).alias("words"))
+    dictionary = "array<struct<at:int,ids:binary>>"
+    no_words = F.array().cast(dictionary)
+    changed = F.raise_error(F.lit("the documents changed their order between two reads; store them first")).cast(dictionary)
     id_type = documents.select("doc_id").limit(0).toArrow().schema.field(0).type
     name = documents.schema["doc_id"].dataType.simpleString()
     return (
-        blocks.select("block", "texts")
+        blocks.select(F.struct("block", "mark").alias("block"), F.size("words").alias("size"), "texts")
         .join(dictionaries, "block", "left")
-        .select("texts", F.coalesce("words", F.expr("cast(array() as array<struct<at:int,ids:binary>>)")).alias("words"))
+        .select("texts", F.coalesce("words", F.when(F.col("size") > 0, changed).otherwise(no_words)).alias("words"))
         .mapInArrow(lambda batches: _assemble(batches, id_type), f"doc_id {name}, ids binary")
     )
 

@@ -12,25 +12,26 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
-
-from petalwise.session import scratch_path
+from pyspark.sql import DataFrame
 
 BLOCK_CHARS = 12_000_000
+SLICE_ROWS = 500
 SCHEMA = (
-    "block long, words array<string>, counts array<long>,"
+    "block long, mark long, words array<string>, counts array<long>,"
     " texts array<struct<doc_id:{id},held_out:boolean,refs:binary>>"
 )
 
 
 def pack_refs(refs: np.ndarray) -> bytes:
-    """Word positions as bytes, low bytes first and high bytes last, which compresses well."""
-    return refs.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Word positions as compressed bytes, all low bytes first and all high bytes last."""
+    return zstandard.compress(refs.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def unpack_refs(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
 def _packed(
@@ -44,11 +45,13 @@ def _packed(
 
     def block() -> pa.RecordBatch:
         counts = np.bincount(np.concatenate(learned), minlength=len(index)) if learned else np.zeros(len(index), int)
-        row = {"block": number, "words": list(index), "counts": counts, "texts": texts}
+        mark = xxhash.xxh3_64_intdigest("\n".join(index)) >> 1
+        row = {"block": number, "mark": mark, "words": list(index), "counts": counts, "texts": texts}
         return pa.RecordBatch.from_pylist([row], schema)
 
-    for batch in batches:
-        for doc_id, text, held_out in zip(*(column.to_pylist() for column in batch.columns)):
+    slices = (batch.slice(at, SLICE_ROWS) for batch in batches for at in range(0, batch.num_rows, SLICE_ROWS))
+    for part in slices:
+        for doc_id, text, held_out in zip(*(column.to_pylist() for column in part.columns)):
             refs = np.array([index.setdefault(w, len(index)) for w in split(text or "")], np.int64)
             texts.append({"doc_id": doc_id, "held_out": held_out, "refs": pack_refs(refs)})
             if not held_out:
@@ -61,17 +64,15 @@ def _packed(
         yield block()
 
 
-def write_word_blocks(documents: DataFrame, split: Callable[[str], Sequence[str]]) -> DataFrame:
-    """Pack rows of ``doc_id``, ``text`` and ``held_out`` into a table of blocks.
+def word_blocks(documents: DataFrame, split: Callable[[str], Sequence[str]]) -> DataFrame:
+    """Pack rows of ``doc_id``, ``text`` and ``held_out`` into blocks.
 
-    ``counts`` holds how often each word occurs in the texts not held out. The
-    table is written to the work folder, which fixes the block numbers.
+    ``counts`` holds how often each word occurs in the texts not held out.
+    Blocks are numbered by partition. Who reads them twice without storing
+    them joins on ``mark`` too, a digest of the dictionary, to notice if the
+    documents came in another order.
     """
-    spark: SparkSession = documents.sparkSession
     rows = documents.select("doc_id", "text", "held_out")
     schema = SCHEMA.format(id=rows.schema["doc_id"].dataType.simpleString())
-    empty = spark.createDataFrame([], schema)
-    arrow_schema = empty.toArrow().schema
-    path = scratch_path(spark, "word_blocks")
-    rows.mapInArrow(lambda batches: _packed(batches, split, arrow_schema), schema).write.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    arrow_schema = documents.sparkSession.createDataFrame([], schema).toArrow().schema
+    return rows.mapInArrow(lambda batches: _packed(batches, split, arrow_schema), schema)
