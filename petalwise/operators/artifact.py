@@ -88,16 +88,12 @@ class ModelArtifact:
         """Skip the feature formulas: take ``array_col`` as the features by position.
 
         The saved scaling still applies. An array of the wrong length fails
-        the query (``assert_true``) instead of scoring shifted values.
+        the query instead of scoring shifted values.
         """
         k = len(self.features)
-        checked = df.withColumn(
-            "_len_ok",
-            F.assert_true(F.size(F.col(array_col)) == F.lit(k), F.lit(f"feature array must have {k} entries")),
-        )
-        spread = checked.select(
-            "*", *[F.col(array_col)[i].cast("double").alias(n) for i, n in enumerate(self.features)]
-        ).drop("_len_ok")
+        wrong = F.raise_error(F.lit(f"feature array must have {k} entries"))
+        values = F.when(F.size(array_col) == k, F.col(array_col)).otherwise(wrong.cast(df.schema[array_col].dataType))
+        spread = df.select("*", *[values[i].cast("double").alias(n) for i, n in enumerate(self.features)])
         return PipelineModel(self.pipeline.stages[1:]).transform(spread)
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 import warnings
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from threading import BoundedSemaphore
 
 from pyspark import keyword_only
 from pyspark.ml import Model, Transformer
@@ -35,6 +36,9 @@ from pyspark.sql import functions as F
 from petalwise.session import ensure_checkpoint_dir
 
 LEARNERS = ("random_forest", "logistic_regression", "gradient_boosting")
+# Folds, classes and learners may all be fitted from threads; no more than this many fits run at once.
+CONCURRENT_FITS = 4
+_FITTING = BoundedSemaphore(CONCURRENT_FITS)
 FEATURES_VEC = "_features"
 WEIGHT = "_weight"
 PROBA = "_proba"
@@ -134,7 +138,10 @@ def _params(learner: str, overrides: dict | None) -> dict:
 
 
 def _depth(d) -> int:
-    return 30 if d is None else min(int(d), 30)
+    """Tree depth; None means as deep as MLlib can grow, which is 30."""
+    if d is not None and int(d) > 30:
+        raise ValueError(f"max_depth {d} is above the 30 levels that MLlib supports")
+    return 30 if d is None else int(d)
 
 
 def fit_learner(
@@ -167,7 +174,8 @@ def fit_learner(
         )
         if weighted:
             est.setWeightCol(WEIGHT)
-        model = est.fit(data)
+        with _FITTING:
+            model = est.fit(data)
         return FittedLearner(learner, [model], ClassProbabilities(inputCols=["_prob_vec"], mode="direct"), {"weights": weights})
     if learner == "logistic_regression":
         # Balanced weights sum to the row count: sum_c n_c * n / (K * n_c) = n.
@@ -188,7 +196,8 @@ def fit_learner(
         )
         if weighted:
             est.setWeightCol(WEIGHT)
-        model = est.fit(data)
+        with _FITTING:
+            model = est.fit(data)
         return FittedLearner(learner, [model], ClassProbabilities(inputCols=["_prob_vec"], mode="direct"), {"weights": weights})
     return _fit_boosting(data, class_codes, p, weighted, set(counts))
 
@@ -220,10 +229,11 @@ def _fit_boosting(
         if weighted:
             est.setWeightCol(WEIGHT)
         binary = data.withColumn(f"_is_{code}", (F.col("label") == code).cast("double"))
-        return code, est.fit(binary)
+        with _FITTING:
+            return code, est.fit(binary)
 
     try:
-        with ThreadPoolExecutor(max_workers=max(1, len(class_codes))) as pool:
+        with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
             fitted = dict(pool.map(fit_one, class_codes))
     finally:
         data.unpersist()

@@ -160,14 +160,14 @@ def gate(
 ) -> DataFrame:
     """Quality gate per group: checks, verdict and one message per failure.
 
-    A threshold of 0 is applied as 0; a group without rows fails.
+    A threshold of 0 is applied as 0; a group without rows has null metrics and
+    fails both.
     """
     has_rows = F.coalesce(F.col("n_rows"), F.lit(0)) > 0
     acc_ok = meets(F.col("accuracy"), min_accuracy)
     f1_ok = meets(F.col("macro_f1"), min_macro_f1)
     errors = F.filter(
         F.array(
-            F.when(~has_rows, F.lit("no usable holdout rows")),
             F.when(
                 ~acc_ok,
                 F.concat(

@@ -7,12 +7,10 @@ never change the result, and the sizes are exact (``randomSplit`` and
 ``sampleBy`` only give expected sizes).
 
 Selecting the ``q`` smallest rows of a class does not need a global sort.
-:func:`select_lowest` runs a radix select on the hex digits of ``h``: a small
-count per (class, 3-digit prefix) finds the prefix bucket that holds the cut,
-rows below it are in and rows above it are out, and only the rows of that
-one bucket per class are ranked with a window. The count tables have at most
-``classes x 4096`` rows. When a boundary bucket is still large the next three
-digits refine it, so the ranked slice stays small at any input size.
+:func:`select_lowest` finds, per class, the one row at which to cut: counts per
+(class, hash prefix) narrow the cut down to a bucket of about one row in 16
+million, and only that bucket is ranked. Membership is then a plain comparison
+with the cut. The count tables have at most 2^18 rows.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from pyspark.sql import functions as F
 
 HASH = "_h"
 DIGITS_PER_LEVEL = 3
-BOUNDARY_LIMIT = 2_000_000
+PREFIX_DIGITS = 6
 MAX_GROUPS = 10_000
 MAX_OFFSET_ROWS = 1 << 18
 
@@ -51,10 +49,9 @@ def stratified_quotas(class_counts: Mapping[int, int], test_size: float) -> dict
     """
     n = sum(class_counts.values())
     t = holdout_size(n, test_size)
-    share = {c: (m * t) / n for c, m in class_counts.items()}
-    quota = {c: math.floor(s) for c, s in share.items()}
+    quota = {c: m * t // n for c, m in class_counts.items()}
     left = t - sum(quota.values())
-    for c in sorted(class_counts, key=lambda c: (-(share[c] - quota[c]), c))[:left]:
+    for c in sorted(class_counts, key=lambda c: (-(class_counts[c] * t % n), c))[:left]:
         quota[c] += 1
     return quota
 
@@ -66,77 +63,56 @@ def _counts(df: DataFrame, group_col: str) -> dict:
     return {r[0]: int(r[1]) for r in rows}
 
 
-def select_lowest(
-    df: DataFrame,
-    group_col: str,
-    quotas: Mapping,
-    counts: Mapping,
-    key: str,
-    flag: str,
-    boundary_limit: int = BOUNDARY_LIMIT,
-) -> DataFrame:
+def select_lowest(df: DataFrame, group_col: str, quotas: Mapping, counts: Mapping, key: str, flag: str) -> DataFrame:
     """Flag, per group, the ``quotas[g]`` rows with the smallest ``(_h, key)``.
 
-    ``df`` must carry the hash column ``_h``; callers should cache it, since
-    it is scanned once per refinement level and once for the result.
+    ``df`` must carry the hash column ``_h``; it is scanned once per
+    refinement of the prefix, once for the cut and once for the result.
     """
-    prefix: dict = {g: "" for g in counts}
-    residual: dict = {g: int(quotas.get(g, 0)) for g in counts}
-    size: dict = dict(counts)
-    open_groups = [g for g in counts if 0 < residual[g] < counts[g]]
+
+    def lookup(values: Mapping, cast: str) -> Column:
+        if not values:
+            return F.lit(None).cast(cast)
+        pairs = [F.lit(x) for item in values.items() for x in item]
+        return F.try_element_at(F.create_map(*pairs), F.col(group_col)).cast(cast)
+
+    wanted = {g: int(quotas.get(g, 0)) for g in counts}
+    left = {g: q for g, q in wanted.items() if 0 < q < counts[g]}
+    prefix = {g: "" for g in left}
     length = 0
-    while open_groups and max(size[g] for g in open_groups) > boundary_limit and length < 32:
-        cond = F.lit(False)
-        for g in open_groups:
-            cond = cond | ((F.col(group_col) == F.lit(g)) & (F.substring(HASH, 1, length) == F.lit(prefix[g])))
-        # Collected count rows = open groups x 16^step, bounded by MAX_OFFSET_ROWS.
-        step = next((d for d in (DIGITS_PER_LEVEL, 2, 1) if len(open_groups) * 16**d <= MAX_OFFSET_ROWS), 1)
-        digit = F.substring(HASH, length + 1, step)
+    while left and length < PREFIX_DIGITS:
+        # Collected count rows = groups x 16^step, bounded by MAX_OFFSET_ROWS.
+        step = next((d for d in (DIGITS_PER_LEVEL, 2, 1) if len(left) * 16**d <= MAX_OFFSET_ROWS), 1)
         rows = (
-            df.filter(cond)
-            .groupBy(F.col(group_col).alias("g"), digit.alias("d"))
+            df.filter(F.substring(HASH, 1, length) == lookup(prefix, "string"))
+            .groupBy(F.col(group_col).alias("g"), F.substring(HASH, length + 1, step).alias("d"))
             .count()
             .collect()
         )
-        by_group: dict = {}
-        for r in rows:
-            by_group.setdefault(r["g"], []).append((r["d"], int(r["count"])))
-        for g in open_groups:
-            before = 0
-            for d, c in sorted(by_group.get(g, [])):
-                if before + c >= residual[g]:
-                    prefix[g] += d
-                    residual[g] -= before
-                    size[g] = c
-                    break
-                before += c
+        for r in sorted(rows, key=lambda r: r["d"]):
+            g = r["g"]
+            if len(prefix[g]) > length:
+                continue
+            if r["count"] >= left[g]:
+                prefix[g] += r["d"]
+            else:
+                left[g] -= r["count"]
         length += step
-        open_groups = [g for g in open_groups if 0 < residual[g] < size[g]]
-
-    def lookup(values: Mapping, cast: str) -> Column:
-        pairs = []
-        for g, v in values.items():
-            pairs += [F.lit(g), F.lit(v).cast(cast)]
-        return F.try_element_at(F.create_map(*pairs), F.col(group_col))
-
-    plen = lookup({g: len(p) for g, p in prefix.items()}, "int")
-    pval = lookup(prefix, "string")
-    # Whole groups that are entirely in or entirely out need no ranking.
-    all_in = lookup({g: int(quotas.get(g, 0)) >= counts[g] for g in counts}, "boolean")
-    none_in = lookup({g: int(quotas.get(g, 0)) <= 0 for g in counts}, "boolean")
-    head = F.substring(F.col(HASH), F.lit(1), plen)
-    marked = df.withColumn("_cmp", F.when(head < pval, F.lit(-1)).when(head > pval, F.lit(1)).otherwise(F.lit(0)))
-    settled = marked.filter((F.col("_cmp") != 0) | all_in | none_in).withColumn(
-        flag, F.when(none_in, F.lit(False)).when(all_in, F.lit(True)).otherwise(F.col("_cmp") < 0)
-    )
     w = Window.partitionBy(group_col).orderBy(F.col(HASH), F.col(key))
-    boundary = (
-        marked.filter((F.col("_cmp") == 0) & ~all_in & ~none_in)
+    cuts = (
+        df.filter(F.substring(HASH, 1, length) == lookup(prefix, "string"))
+        .select(group_col, HASH, key)
         .withColumn("_rank", F.row_number().over(w))
-        .withColumn(flag, F.col("_rank") <= lookup(residual, "long"))
-        .drop("_rank")
+        .filter(F.col("_rank") == lookup(left, "long"))
+        .collect()
+        if left
+        else []
     )
-    return settled.unionByName(boundary).drop("_cmp")
+    cut_hash = lookup({r[group_col]: r[HASH] for r in cuts}, "string")
+    cut_key = lookup({r[group_col]: r[key] for r in cuts}, df.schema[key].dataType.simpleString())
+    whole = lookup({g: q > 0 for g, q in wanted.items() if g not in left}, "boolean")
+    below = (F.col(HASH) < cut_hash) | ((F.col(HASH) == cut_hash) & (F.col(key) <= cut_key))
+    return df.withColumn(flag, F.coalesce(whole, below))
 
 
 def split_stratified(

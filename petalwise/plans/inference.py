@@ -221,9 +221,9 @@ def revalidate(
         warnings.append("model has no input example")
     scored = predictions(artifact, holdout, ["label"])
     summ = M.summary(M.per_class(M.count_table(scored, []), []), []).first()
-    n = int(summ["n_rows"]) if summ else 0
-    acc = float(summ["accuracy"]) if summ else None
-    f1 = float(summ["macro_f1"]) if summ else None
+    n = int(summ["n_rows"] or 0) if summ else 0
+    acc = float(summ["accuracy"]) if n else None
+    f1 = float(summ["macro_f1"]) if n else None
     if n == 0:
         errors.append("holdout has no rows")
 

@@ -53,11 +53,10 @@ def stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_available(
         spark,
         model,
-        tables_dir,
+        f"{tables_dir.rstrip('/')}/score_requests.parque[t]",  # a pattern takes a single file as well as a folder of them
         f"{run}/output",
         f"{run}/checkpoint",
         "bloom_classifier",
-        path_glob="score_requests.parquet",
     )
 
 

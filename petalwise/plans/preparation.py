@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
-from petalwise.functions.classes import load_class_map
+from petalwise.functions.classes import ClassMap, load_class_map
 from petalwise.functions.features import (
     compile_features,
     compile_group,
@@ -27,7 +27,7 @@ from petalwise.operators.samples import KEY, LABEL, clean_samples, holdout_split
 from petalwise.operators.scaling import apply_scaling, fit_statistics, quantiles
 from petalwise.operators.split import kfold_stratified, split_random, split_stratified
 from petalwise.plans.training import TrainConfig, load_inputs, materialize, train_holdout_model
-from petalwise.sources.tables import MEASUREMENTS, SAMPLE_SCHEMA, not_missing, read_table, scan_table, snapshot
+from petalwise.sources.tables import MEASUREMENTS, SAMPLE_SCHEMA, latest_rows, not_missing, read_table, scan_table, snapshot
 
 BASE_GROUP = "base_v1"
 ALL_GROUP = "all_v1"
@@ -83,25 +83,35 @@ def dataset_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     Schema checks are decided from the table schema; value checks come from
     one aggregate over the snapshot with ``count_if`` per check.
     """
-    samples = _samples(spark, tables_dir)
-    classes = _classes(spark, tables_dir)
-    required = [*MEASUREMENTS, "species_encoded"]
+    return check_samples(_samples(spark, tables_dir), _classes(spark, tables_dir))
+
+
+def check_samples(samples: DataFrame, classes: ClassMap) -> DataFrame:
+    """The checks of :func:`dataset_checks` on any sample table.
+
+    A check whose column is missing or not numeric has no count and fails.
+    """
     dtypes = dict(samples.dtypes)
-    missing = [c for c in required if c not in dtypes]
+    missing = [c for c in (*MEASUREMENTS, "species_encoded") if c not in dtypes]
     numeric = {"double", "float", "int", "bigint", "smallint", "tinyint"}
     non_numeric = [c for c in MEASUREMENTS if c in dtypes and not (dtypes[c] in numeric or dtypes[c].startswith("decimal"))]
-    cur = snapshot(samples)
-    aggs = [F.count_if(~not_missing(F.col(c))).alias(f"null_{c}") for c in MEASUREMENTS if c in dtypes]
+    cur = latest_rows(samples)
+    unknown = F.max(F.lit(None).cast("long"))
+    usable = [c for c in MEASUREMENTS if c in dtypes and c not in non_numeric]
+    aggs = [(F.count_if(~not_missing(F.col(c))) if c in usable else unknown).alias(f"null_{c}") for c in MEASUREMENTS]
     code = F.col("species_encoded")
-    aggs.append(F.count_if(code.isNull()).alias("null_label"))
-    aggs.append(F.count_if(code.isNotNull() & ~classes.is_code(code)).alias("label_out_of_domain"))
-    aggs += [F.count_if(code == F.lit(c)).alias(f"rows_class_{c}") for c in classes.codes]
+    label_checks = {
+        "null_label": code.isNull(),
+        "label_out_of_domain": code.isNotNull() & ~classes.is_code(code),
+        **{f"rows_class_{c}": code == F.lit(c) for c in classes.codes},
+    }
+    aggs += [(F.count_if(v) if "species_encoded" in dtypes else unknown).alias(n) for n, v in label_checks.items()]
     stats = cur.agg(*aggs)
     schema_checks = [("missing_columns", len(missing)), ("non_numeric_features", len(non_numeric))]
     rows = [F.struct(F.lit(n).alias("check"), F.lit(v).cast("long").alias("observed"), F.lit(v == 0).alias("passed")) for n, v in schema_checks]
     for c in stats.columns:
         ok = F.col(c) >= 2 if c.startswith("rows_class_") else F.col(c) == 0
-        rows.append(F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("observed"), ok.alias("passed")))
+        rows.append(F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("observed"), F.coalesce(ok, F.lit(False)).alias("passed")))
     return stats.select(F.explode(F.array(*rows)).alias("x")).select("x.check", "x.observed", "x.passed")
 
 
@@ -521,12 +531,12 @@ _QUOTAS = """,
 n AS (SELECT count(*) AS n, CAST(ceil(CAST(0.2 AS DOUBLE) * count(*)) AS BIGINT) AS t FROM hashed),
 cc AS (SELECT label, count(*) AS nc FROM hashed GROUP BY label),
 q0 AS (
-  SELECT label, (nc * (SELECT t FROM n)) / (SELECT n FROM n) AS share,
-         floor((nc * (SELECT t FROM n)) / (SELECT n FROM n)) AS base, (SELECT t FROM n) AS t
+  SELECT label, (nc * (SELECT t FROM n)) % (SELECT n FROM n) AS remainder,
+         (nc * (SELECT t FROM n)) // (SELECT n FROM n) AS base, (SELECT t FROM n) AS t
   FROM cc
 ),
 q AS (
-  SELECT label, base + CASE WHEN row_number() OVER (ORDER BY share - base DESC, label)
+  SELECT label, base + CASE WHEN row_number() OVER (ORDER BY remainder DESC, label)
                               <= t - sum(base) OVER () THEN 1 ELSE 0 END AS quota
   FROM q0
 )

@@ -27,7 +27,7 @@ from petalwise.operators.artifact import (
     build_artifact,
     save_artifact,
 )
-from petalwise.operators.learners import PROBA, fit_learner, linear_importances, tree_importances
+from petalwise.operators.learners import CONCURRENT_FITS, PROBA, fit_learner, linear_importances, tree_importances
 from petalwise.operators.samples import KEY, LABEL, clean_samples, cleaning_counts, holdout_split
 from petalwise.operators.scaling import ScaleStat, fit_statistics
 from petalwise.operators.split import kfold_stratified, split_stratified
@@ -181,7 +181,7 @@ def cross_validate(
     if folded is None:
         folded = assign_folds(spark, prepared, k, cfg.seed)
     n_train = folded.count()
-    with ThreadPoolExecutor(max_workers=k) as pool:
+    with ThreadPoolExecutor(max_workers=min(k, CONCURRENT_FITS)) as pool:
         results = list(pool.map(lambda f: _fold_scores(prepared, folded, cfg, f), range(k)))
     for r in results:
         r["n_train"] = n_train - r["n_val"]

@@ -53,6 +53,7 @@ _CSV_COMMON = {
     "escape": '"',
     "encoding": "UTF-8",
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
+    "timeZone": "UTC",
     "nanValue": "NaN",
 }
 _CSV_WRITE = {**_CSV_COMMON, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}

@@ -23,14 +23,10 @@ def test_quotas_are_exact_and_proportional(counts, test_size):
     q = stratified_quotas(classes, test_size)
     assert sum(q.values()) == t
     for c, m in classes.items():
-        base = math.floor(m * t / n)
-        assert base <= q[c] <= base + 1 and 0 <= q[c] <= m
-    bumped = [c for c in classes if q[c] > math.floor(classes[c] * t / n)]
-    kept = [c for c in classes if c not in bumped]
-    rem = {c: classes[c] * t / n - math.floor(classes[c] * t / n) for c in classes}
-    for b in bumped:
-        for k in kept:
-            assert (rem[b], -b) >= (rem[k], -k)
+        assert m * t // n <= q[c] <= m * t // n + 1 and 0 <= q[c] <= m
+    bumped = {c for c in classes if q[c] > classes[c] * t // n}
+    remainders = sorted((-(m * t % n), c) for c, m in classes.items())
+    assert bumped == {c for _, c in remainders[: len(bumped)]}
 
 
 @settings(max_examples=12, deadline=None)

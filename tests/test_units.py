@@ -168,7 +168,7 @@ def test_radix_select_matches_full_ranking(spark):
     df = _keyed(spark, 3000).withColumn(HASH, seeded_hash(F.col("sample_id"), 42))
     counts = {0: 1000, 1: 1000, 2: 1000}
     quotas = {0: 0, 1: 377, 2: 1000}
-    picked = select_lowest(df, "label", quotas, counts, "sample_id", "in", boundary_limit=10)
+    picked = select_lowest(df, "label", quotas, counts, "sample_id", "in")
     got = {r["sample_id"] for r in picked.filter("in").collect()}
     want = set()
     for c, q in quotas.items():
