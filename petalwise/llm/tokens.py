@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding with one encoding per distinct word.
 
 Texts are cut into words by a split pattern, and equal words always encode to
-the same ids. Distinct words are therefore shuffled to one place, encoded
-once, and their ids joined back to the blocks of texts they came from, where
-each text is put together again by position (see :mod:`.wordblocks`).
+the same ids. Distinct words are therefore shuffled to one place by their hash,
+encoded once, and their ids joined back to the blocks of texts they came from,
+where each text is put together again by position (see :mod:`.wordblocks`).
+Words and ids travel in compressed lists, one per block and hash bucket.
 Decoding looks ids up in the table of token bytes.
 
 The rank file is a parameter; its table is of fixed size and travels with the
@@ -22,10 +23,12 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalwise.llm.wordblocks import unpack_refs, word_blocks
+from petalwise.llm.wordblocks import pack_refs, unpack_refs, word_blocks
 from petalwise.sources.tables import read_table
 
 # The published split pattern of the rank files, with white space as Unicode defines it.
@@ -35,6 +38,17 @@ SPLIT = regex.compile(
 )
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+_NONE = np.empty(0, np.int64)
+_WORD_LISTS = pa.schema(
+    [
+        ("block", pa.struct([("block", pa.int64()), ("mark", pa.int64())])),
+        ("bucket", pa.int32()),
+        ("steps", pa.binary()),
+        ("sizes", pa.binary()),
+        ("words", pa.binary()),
+    ]
+)
+
 
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -48,55 +62,97 @@ def token_bytes(ranks: bytes) -> dict[int, bytes]:
     return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks.splitlines()) if token}
 
 
+class _WordIds(dict):
+    """Ids of the words seen so far, emptied when it grows large."""
+
+    def __init__(self, encoding: tiktoken.Encoding):
+        self.encoding = encoding
+
+    def __missing__(self, word: str) -> np.ndarray:
+        if len(self) > 1_000_000:
+            self.clear()
+        self[word] = ids = np.array(self.encoding.encode_ordinary(word), "<u4")
+        return ids
+
+
 def split_words(text: str) -> list[str]:
     return SPLIT.findall(text)
 
 
-def _encode_sorted(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
-    """Ids of words that arrive sorted, so equal ones are neighbours."""
-    encode = _encoding(ranks).encode_ordinary
-    last, ids = None, b""
+def _word_lists(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The words of every block, dealt into buckets by their hash; each list is packed in a few bytes a word."""
     for batch in batches:
-        column = []
-        for word in batch["word"].to_pylist():
-            if word != last:
-                last, ids = word, np.array(encode(word), "<u4").tobytes()
-            column.append(ids)
-        yield pa.RecordBatch.from_arrays([batch["block"], batch["at"], pa.array(column, pa.binary())], ["block", "at", "ids"])
+        for block, words in zip(batch["block"].to_pylist(), batch["words"].to_pylist()):
+            bucket = np.fromiter((xxhash.xxh32_intdigest(w) % buckets for w in words), np.int64, len(words))
+            order = np.argsort(bucket, kind="stable")
+            filled, starts = np.unique(bucket[order], return_index=True)
+            rows = []
+            for number, at in zip(filled.tolist(), np.split(order, starts[1:])):
+                found = [words[i] for i in at]
+                rows.append(
+                    {
+                        "block": block,
+                        "bucket": number,
+                        "steps": pack_refs(np.diff(at, prepend=0)),
+                        "sizes": pack_refs(np.array([len(w) for w in found])),
+                        "words": zstandard.compress("".join(found).encode()),
+                    }
+                )
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows, _WORD_LISTS)
+
+
+def _encode_lists(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
+    """Ids of the words of a bucket; a word that several blocks hold is encoded once."""
+    known = _WordIds(_encoding(ranks))
+    for batch in batches:
+        sizes, ids = [], []
+        for lengths, words in zip(batch["sizes"].to_pylist(), batch["words"].to_pylist()):
+            ends = np.cumsum(unpack_refs(lengths), dtype=np.int64).tolist()
+            text = zstandard.decompress(words).decode()
+            encoded = [known[text[start:end]] for start, end in zip([0, *ends], ends)]
+            sizes.append(pack_refs(np.array([len(e) for e in encoded])))
+            ids.append(pack_refs(np.concatenate(encoded)))
+        yield pa.RecordBatch.from_arrays(
+            [batch["block"], batch["steps"], pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())],
+            ["block", "steps", "sizes", "ids"],
+        )
 
 
 def _assemble(batches: Iterator[pa.RecordBatch], id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
     """Put the ids of every text of a block together by word position."""
     for batch in batches:
         for row in range(batch.num_rows):
-            words = batch["words"][row].values
-            order = np.argsort(words.field("at").to_numpy())
-            pieces = words.field("ids").take(pa.array(order))
-            ids = np.frombuffer(b"".join(pieces.to_pylist()), "<u4")
-            ends = np.cumsum(np.array([len(p) for p in pieces.to_pylist()], np.int64) // 4)
-            starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
+            lists = batch["words"][row].as_py()
+            at = np.concatenate([_NONE, *(np.cumsum(unpack_refs(part["steps"]), dtype=np.int64) for part in lists)])
+            sizes = np.concatenate([_NONE, *(unpack_refs(part["sizes"]) for part in lists)]).astype(np.int64)
+            ids = np.concatenate([_NONE, *(unpack_refs(part["ids"]) for part in lists)]).astype("<u4")
+            order = np.argsort(at)
+            starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
             doc_ids, encoded = [], []
             for text in batch["texts"][row].as_py():
                 refs = unpack_refs(text["refs"])
-                lengths = ends[refs] - starts[refs]
+                lengths = sizes[refs]
                 first = np.cumsum(lengths) - lengths
-                at = np.arange(lengths.sum()) + np.repeat(starts[refs] - first, lengths)
+                places = np.arange(lengths.sum()) + np.repeat(starts[refs] - first, lengths)
                 doc_ids.append(text["doc_id"])
-                encoded.append(ids[at].tobytes())
+                encoded.append(ids[places].tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(doc_ids, id_type), pa.array(encoded, pa.binary())], ["doc_id", "ids"])
 
 
 def encode_documents(documents: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of every whole ``text``."""
+    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = word_blocks(documents.select("doc_id", "text", F.lit(True).alias("held_out")), split_words)
+    key = "block struct<block:long,mark:long>"
     words = (
-        blocks.select(F.struct("block", "mark").alias("block"), F.posexplode("words").alias("at", "word"))
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(lambda batches: _encode_sorted(batches, ranks), "block struct<block:long,mark:long>, at int, ids binary")
+        blocks.select(F.struct("block", "mark").alias("block"), "words")
+        .mapInArrow(lambda batches: _word_lists(batches, buckets), f"{key}, bucket int, steps binary, sizes binary, words binary")
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(lambda batches: _encode_lists(batches, ranks), f"{key}, steps binary, sizes binary, ids binary")
     )
-    dictionaries = words.groupBy("block").agg(F.collect_list(F.struct("at", "ids")).alias("words"))
-    dictionary = "array<struct<at:int,ids:binary>>"
+    dictionaries = words.groupBy("block").agg(F.collect_list(F.struct("steps", "sizes", "ids")).alias("words"))
+    dictionary = "array<struct<steps:binary,sizes:binary,ids:binary>>"
     no_words = F.array().cast(dictionary)
     changed = F.raise_error(F.lit("the documents changed their order between two reads; store them first")).cast(dictionary)
     id_type = documents.select("doc_id").limit(0).toArrow().schema.field(0).type
