@@ -25,10 +25,10 @@ import regex
 import tiktoken
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalwise.llm.wordblocks import pack_refs, unpack_refs, word_blocks
+from petalwise.llm.wordblocks import block_schema, pack_blocks, pack_refs, unpack_refs
 from petalwise.sources.tables import read_table
 
 # The published split pattern of the rank files, with white space as Unicode defines it.
@@ -38,10 +38,14 @@ SPLIT = regex.compile(
 )
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# Smaller blocks than the default keep a task's memory low while its words are encoded.
+BLOCK_CHARS = 6_000_000
+
 _NONE = np.empty(0, np.int64)
 _WORD_LISTS = pa.schema(
     [
-        ("block", pa.struct([("block", pa.int64()), ("mark", pa.int64())])),
+        ("block", pa.int64()),
+        ("mark", pa.int64()),
         ("bucket", pa.int32()),
         ("steps", pa.binary()),
         ("sizes", pa.binary()),
@@ -82,7 +86,7 @@ def split_words(text: str) -> list[str]:
 def _word_lists(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The words of every block, dealt into buckets by their hash; each list is packed in a few bytes a word."""
     for batch in batches:
-        for block, words in zip(batch["block"].to_pylist(), batch["words"].to_pylist()):
+        for block, mark, words in zip(*(batch[c].to_pylist() for c in ("block", "mark", "words"))):
             bucket = np.fromiter((xxhash.xxh32_intdigest(w) % buckets for w in words), np.int64, len(words))
             order = np.argsort(bucket, kind="stable")
             filled, starts = np.unique(bucket[order], return_index=True)
@@ -92,6 +96,7 @@ def _word_lists(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.
                 rows.append(
                     {
                         "block": block,
+                        "mark": mark,
                         "bucket": number,
                         "steps": pack_refs(np.diff(at, prepend=0)),
                         "sizes": pack_refs(np.array([len(w) for w in found])),
@@ -114,8 +119,8 @@ def _encode_lists(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[p
             sizes.append(pack_refs(np.array([len(e) for e in encoded])))
             ids.append(pack_refs(np.concatenate(encoded)))
         yield pa.RecordBatch.from_arrays(
-            [batch["block"], batch["steps"], pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())],
-            ["block", "steps", "sizes", "ids"],
+            [batch["block"], batch["mark"], batch["steps"], pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())],
+            ["block", "mark", "steps", "sizes", "ids"],
         )
 
 
@@ -140,42 +145,61 @@ def _assemble(batches: Iterator[pa.RecordBatch], id_type: pa.DataType) -> Iterat
             yield pa.RecordBatch.from_arrays([pa.array(doc_ids, id_type), pa.array(encoded, pa.binary())], ["doc_id", "ids"])
 
 
-def encode_documents(documents: DataFrame, ranks: bytes) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of every whole ``text``."""
+def _decoded(ids: pa.Array, ranks: bytes) -> pa.Array:
+    table = token_bytes(ranks)
+    return pa.array(
+        [None if v is None else b"".join(map(table.__getitem__, np.frombuffer(v, "<u4").tolist())) for v in ids.to_pylist()],
+        pa.binary(),
+    )
+
+
+def encode_documents(documents: DataFrame, ranks: bytes, decode: bool = False) -> DataFrame:
+    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of every whole ``text``.
+
+    With ``decode``, also ``decoded``, the bytes that these ids stand for.
+    """
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = word_blocks(documents.select("doc_id", "text", F.lit(True).alias("held_out")), split_words)
-    key = "block struct<block:long,mark:long>"
+    rows = documents.select("doc_id", "text", F.lit(True).alias("held_out"))
+    _, schema = block_schema(rows)
+
+    def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pack_blocks(batches, split_words, schema, BLOCK_CHARS)
+
+    def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches):
+            size = pa.array([len(words) for words in block["words"]], pa.int64())
+            yield pa.RecordBatch.from_arrays([block["block"], block["mark"], size, block["texts"]], ["block", "mark", "size", "texts"])
+
+    def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _assemble(batches, id_type):
+            yield batch.append_column("decoded", _decoded(batch["ids"], ranks)) if decode else batch
+
     words = (
-        blocks.select(F.struct("block", "mark").alias("block"), "words")
-        .mapInArrow(lambda batches: _word_lists(batches, buckets), f"{key}, bucket int, steps binary, sizes binary, words binary")
+        rows.mapInArrow(
+            lambda batches: _word_lists(blocks_of(batches), buckets),
+            "block long, mark long, bucket int, steps binary, sizes binary, words binary",
+        )
         .repartitionById(buckets, "bucket")
-        .mapInArrow(lambda batches: _encode_lists(batches, ranks), f"{key}, steps binary, sizes binary, ids binary")
+        .mapInArrow(lambda batches: _encode_lists(batches, ranks), "block long, mark long, steps binary, sizes binary, ids binary")
     )
-    dictionaries = words.groupBy("block").agg(F.collect_list(F.struct("steps", "sizes", "ids")).alias("words"))
+    dictionaries = words.groupBy("block", "mark").agg(F.collect_list(F.struct("steps", "sizes", "ids")).alias("words"))
     dictionary = "array<struct<steps:binary,sizes:binary,ids:binary>>"
     no_words = F.array().cast(dictionary)
     changed = F.raise_error(F.lit("the documents changed their order between two reads; store them first")).cast(dictionary)
-    id_type = documents.select("doc_id").limit(0).toArrow().schema.field(0).type
+    id_type = schema.field("texts").type.value_type.field("doc_id").type
     name = documents.schema["doc_id"].dataType.simpleString()
+    texts = f"array<struct<doc_id:{name},held_out:boolean,refs:binary>>"
     return (
-        blocks.select(F.struct("block", "mark").alias("block"), F.size("words").alias("size"), "texts")
-        .join(dictionaries, "block", "left")
+        rows.mapInArrow(texts_of, f"block long, mark long, size long, texts {texts}")
+        .join(dictionaries, ["block", "mark"], "left")
         .select("texts", F.coalesce("words", F.when(F.col("size") > 0, changed).otherwise(no_words)).alias("words"))
-        .mapInArrow(lambda batches: _assemble(batches, id_type), f"doc_id {name}, ids binary")
+        .mapInArrow(assembled, f"doc_id {name}, ids binary" + (", decoded binary" if decode else ""))
     )
 
 
-def decode_ids(ids: str, ranks: bytes):
+def decode_ids(ids: str, ranks: bytes) -> Column:
     """Column of the bytes that a column of encoded ids stands for."""
-
-    def decoded(column: pa.Array) -> pa.Array:
-        table = token_bytes(ranks)
-        return pa.array(
-            [None if v is None else b"".join(map(table.__getitem__, np.frombuffer(v, "<u4").tolist())) for v in column.to_pylist()],
-            pa.binary(),
-        )
-
-    return F.arrow_udf(decoded, "binary")(ids)
+    return F.arrow_udf(lambda column: _decoded(column, ranks), "binary")(ids)
 
 
 def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
@@ -186,8 +210,7 @@ def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
 
 def token_digests(documents: DataFrame, ranks: bytes) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document."""
-    encoded = encode_documents(documents, ranks).withColumn("decoded", decode_ids("ids", ranks))
-    return encoded.select(
+    return encode_documents(documents, ranks, decode=True).select(
         "doc_id",
         F.expr("cast(length(ids) div 4 as bigint)").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -34,9 +34,10 @@ def unpack_refs(data: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def _packed(
-    batches: Iterator[pa.RecordBatch], split: Callable[[str], Sequence[str]], schema: pa.Schema
+def pack_blocks(
+    batches: Iterator[pa.RecordBatch], split: Callable[[str], Sequence[str]], schema: pa.Schema, block_chars: int = BLOCK_CHARS
 ) -> Iterator[pa.RecordBatch]:
+    """The blocks of one task's ``doc_id``, ``text`` and ``held_out``, each closed at ``block_chars`` characters."""
     number = TaskContext.get().partitionId() << 32
     index: dict[str, int] = {}
     texts: list[dict] = []
@@ -57,13 +58,19 @@ def _packed(
             if not held_out:
                 learned.append(refs)
             chars += len(text or "")
-            if chars >= BLOCK_CHARS:
+            if chars >= block_chars:
                 yield block()
                 number, index, texts, learned, chars = number + 1, {}, [], [], 0
     if texts:
         yield block()
 
 
+def block_schema(documents: DataFrame) -> tuple[str, pa.Schema]:
+    """Schema of the blocks of these documents, for Spark and for Arrow."""
+    schema = SCHEMA.format(id=documents.schema["doc_id"].dataType.simpleString())
+    return schema, documents.sparkSession.createDataFrame([], schema).toArrow().schema
+
+
 def word_blocks(documents: DataFrame, split: Callable[[str], Sequence[str]]) -> DataFrame:
     """Pack rows of ``doc_id``, ``text`` and ``held_out`` into blocks.
 
@@ -72,7 +79,6 @@ def word_blocks(documents: DataFrame, split: Callable[[str], Sequence[str]]) ->
     them joins on ``mark`` too, a digest of the dictionary, to notice if the
     documents came in another order.
     """
+    schema, arrow_schema = block_schema(documents)
     rows = documents.select("doc_id", "text", "held_out")
-    schema = SCHEMA.format(id=rows.schema["doc_id"].dataType.simpleString())
-    arrow_schema = documents.sparkSession.createDataFrame([], schema).toArrow().schema
-    return rows.mapInArrow(lambda batches: _packed(batches, split, arrow_schema), schema)
+    return rows.mapInArrow(lambda batches: pack_blocks(batches, split, arrow_schema), schema)
