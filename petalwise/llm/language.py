@@ -122,14 +122,21 @@ def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, ri
     code = codewords(len(languages))
     if not languages:
         return LanguageModel((), code, np.zeros((PROFILE_SIZE, 1)), np.zeros(1))
-    x = sample["profile"].combine_chunks().flatten().to_numpy().reshape(len(labels), PROFILE_SIZE).astype(float)
+    x, at = np.empty((len(labels), PROFILE_SIZE)), 0
+    for chunk in sample["profile"].chunks:
+        x[at : at + len(chunk)] = chunk.flatten().to_numpy().reshape(len(chunk), PROFILE_SIZE)
+        at += len(chunk)
+    del sample
     which = np.array([languages.index(lang) for lang in labels])
     balance = np.sqrt(len(labels) / (len(languages) * np.bincount(which)))[which][:, None]
     centre = x.mean(axis=0)
     targets = code[which]
     bias = targets.mean(axis=0)
-    xb, yb = (x - centre) * balance, (targets - bias) * balance
-    weights = xb.T @ np.linalg.solve(xb @ xb.T + ridge * np.eye(len(xb)), yb)
+    x -= centre  # in place, as the profiles are the largest thing on the driver
+    x *= balance
+    products = x @ x.T
+    products[np.diag_indices_from(products)] += ridge
+    weights = x.T @ np.linalg.solve(products, (targets - bias) * balance)
     return LanguageModel(languages, code, weights, bias - centre @ weights)
 
 
