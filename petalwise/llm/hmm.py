@@ -39,7 +39,8 @@ FREQUENT = 20_000
 CLASSES = 4096
 PASSAGE = 128
 START_TEXTS = 1000
-TOGETHER = 2048
+TOGETHER = 1024
+BLOCK_CHARS = 8_000_000
 END = ""
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -267,7 +268,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     training), ``train_tokens``, ``base_score`` (smoothed word frequencies
     alone) and ``score``; both scores are log10 probabilities.
     """
-    blocks = stored(word_blocks(documents, words_of), "word_blocks")
+    blocks = stored(word_blocks(documents, words_of, BLOCK_CHARS), "word_blocks")
     counts, vocabulary = count_words(blocks)
     dictionaries = counts.groupBy("block").agg(F.collect_list(F.struct("at", "total", "class", "frequent")).alias("words"))
     name = documents.schema["doc_id"].dataType.simpleString()

@@ -71,7 +71,7 @@ def block_schema(documents: DataFrame) -> tuple[str, pa.Schema]:
     return schema, documents.sparkSession.createDataFrame([], schema).toArrow().schema
 
 
-def word_blocks(documents: DataFrame, split: Callable[[str], Sequence[str]]) -> DataFrame:
+def word_blocks(documents: DataFrame, split: Callable[[str], Sequence[str]], block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Pack rows of ``doc_id``, ``text`` and ``held_out`` into blocks.
 
     ``counts`` holds how often each word occurs in the texts not held out.
@@ -81,4 +81,4 @@ def word_blocks(documents: DataFrame, split: Callable[[str], Sequence[str]]) ->
     """
     schema, arrow_schema = block_schema(documents)
     rows = documents.select("doc_id", "text", "held_out")
-    return rows.mapInArrow(lambda batches: pack_blocks(batches, split, arrow_schema), schema)
+    return rows.mapInArrow(lambda batches: pack_blocks(batches, split, arrow_schema, block_chars), schema)
