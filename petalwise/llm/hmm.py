@@ -103,35 +103,31 @@ def count_words(blocks: DataFrame) -> tuple[DataFrame, Vocabulary]:
     return counts, Vocabulary(tokens, distinct, {w: i for i, w in enumerate(frequent)}, class_tokens, class_distinct)
 
 
-def _sequences(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _sequences(block: pa.Table, words: pa.Table, vocabulary: Vocabulary, schema: pa.Schema) -> pa.Table:
     """Symbols and fixed log-probabilities of every text of a block."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            words = batch["words"][row].values
-            order = np.argsort(words.field("at").to_numpy())
-            total, kind = (words.field(c).to_numpy()[order] for c in ("total", "class"))
-            frequent = words.field("frequent").take(pa.array(order)).to_pylist()
-            base = np.log10((total + 0.5) / (vocabulary.tokens + 0.5 * (vocabulary.distinct + 1)))
-            share = np.log10((total + 0.5) / (vocabulary.class_tokens[kind] + 0.5 * (vocabulary.class_distinct[kind] + 1)))
-            symbol = len(vocabulary.frequent) + kind.astype(np.int64)
-            for i, word in enumerate(frequent):
-                if word is not None:
-                    symbol[i], share[i] = vocabulary.frequent[word], 0.0
-            rows = []
-            for text in batch["texts"][row].as_py():
-                refs = unpack_refs(text["refs"])
-                rows.append(
-                    {
-                        "doc_id": text["doc_id"],
-                        "held_out": text["held_out"],
-                        "n_tokens": len(refs),
-                        "n_known": int((total[refs] > 0).sum()),
-                        "base_score": float(base[refs].sum()),
-                        "share_score": float(share[refs].sum()),
-                        "symbols": symbol[refs].astype("<u2").tobytes(),
-                    }
-                )
-            yield pa.RecordBatch.from_pylist(rows, schema)
+    order = np.argsort(words["at"].to_numpy())
+    total, kind = (words[c].to_numpy()[order] for c in ("total", "class"))
+    base = np.log10((total + 0.5) / (vocabulary.tokens + 0.5 * (vocabulary.distinct + 1)))
+    share = np.log10((total + 0.5) / (vocabulary.class_tokens[kind] + 0.5 * (vocabulary.class_distinct[kind] + 1)))
+    symbol = len(vocabulary.frequent) + kind.astype(np.int64)
+    for i, word in enumerate(words["frequent"].take(pa.array(order)).to_pylist()):
+        if word is not None:
+            symbol[i], share[i] = vocabulary.frequent[word], 0.0
+    rows = []
+    for text in block["texts"][0].as_py():
+        refs = unpack_refs(text["refs"])
+        rows.append(
+            {
+                "doc_id": text["doc_id"],
+                "held_out": text["held_out"],
+                "n_tokens": len(refs),
+                "n_known": int((total[refs] > 0).sum()),
+                "base_score": float(base[refs].sum()),
+                "share_score": float(share[refs].sum()),
+                "symbols": symbol[refs].astype("<u2").tobytes(),
+            }
+        )
+    return pa.Table.from_pylist(rows, schema)
 
 
 def _side_by_side(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -270,7 +266,6 @@ def score_texts(documents: DataFrame) -> DataFrame:
     """
     blocks = stored(word_blocks(documents, words_of, BLOCK_CHARS), "word_blocks")
     counts, vocabulary = count_words(blocks)
-    dictionaries = counts.groupBy("block").agg(F.collect_list(F.struct("at", "total", "class", "frequent")).alias("words"))
     name = documents.schema["doc_id"].dataType.simpleString()
     schema = (
         f"doc_id {name}, held_out boolean, n_tokens long, n_known long, base_score double, share_score double, symbols binary"
@@ -278,9 +273,9 @@ def score_texts(documents: DataFrame) -> DataFrame:
     arrow_schema = documents.sparkSession.createDataFrame([], schema).toArrow().schema
     sequences = stored(
         blocks.select("block", "texts")
-        .join(dictionaries, "block")
-        .select("texts", "words")
-        .mapInArrow(lambda batches: _sequences(batches, vocabulary, arrow_schema), schema),
+        .groupBy("block")
+        .cogroup(counts.select("block", "at", "total", "class", "frequent").groupBy("block"))
+        .applyInArrow(lambda block, words: _sequences(block, words, vocabulary, arrow_schema), schema),
         "sequences",
     )
     model = train(sequences.where("not held_out"), vocabulary)
