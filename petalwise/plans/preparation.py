@@ -24,7 +24,7 @@ from petalwise.functions.features import (
 )
 from petalwise.operators.artifact import load_input_example
 from petalwise.operators.samples import KEY, LABEL, clean_samples, holdout_split
-from petalwise.operators.scaling import apply_scaling, fit_statistics, quantiles
+from petalwise.operators.scaling import apply_scaling, fit_methods, fit_statistics, quantiles
 from petalwise.operators.split import kfold_stratified, split_random, split_stratified
 from petalwise.plans.training import TrainConfig, load_inputs, materialize, train_holdout_model
 from petalwise.sources.tables import MEASUREMENTS, SAMPLE_SCHEMA, latest_rows, not_missing, read_table, scan_table, snapshot
@@ -280,9 +280,8 @@ def scaler_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centre and scale per feature for the standard, min-max and robust methods."""
     data, names = _measured_with_names(spark, tables_dir)
     train = data.filter(F.col("split") == "train")
-    rows = []
-    for method in ("standard", "minmax", "robust"):
-        rows += [(method, s.feature, s.center, s.scale) for s in fit_statistics(train, names, method)]
+    fitted = fit_methods(train, names, ("standard", "minmax", "robust"))
+    rows = [(method, s.feature, s.center, s.scale) for method, stats in fitted.items() for s in stats]
     return spark.createDataFrame(rows, "method string, feature string, center double, scale double")
 
 
