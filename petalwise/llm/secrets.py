@@ -3,9 +3,11 @@
 Three plain patterns are always reported: ``assign`` (a key word, a separator
 and a value), ``access`` (access-key identifiers) and ``hex`` (long lower-case
 hexadecimal runs). Longer encoded runs are reported only when decoding them
-confirms what they are:
+confirms what they are. An equals sign only ends a run, so a value is decoded
+without the name it is assigned to:
 
-* ``pem``: an armoured private key whose body decodes to a well-formed key
+* ``pem``: an armoured private key whose body decodes to a well-formed key;
+  line breaks and signs may be escaped, as in JSON strings
 * ``jwt``: a dotted token whose header and payload decode to JSON and whose
   header names an algorithm
 * ``der``: base64 or hex of a key encoded as nested, length-prefixed fields
@@ -42,9 +44,12 @@ _ASSIGN = re.compile(
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
-_LONG_RUN = re.compile(r"[A-Za-z0-9+/_=-]{24,}")
+_LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{22,}=*")
 _TOKEN = re.compile(r"([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{4,})\.([A-Za-z0-9_-]*)")
-_ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
+_ESCAPE = re.compile(r"\\+(?:u([0-9A-Fa-f]{4})|([nrt/]))")
+_ARMOUR = re.compile(
+    r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]*(?:\\+(?:u[0-9A-Fa-f]{4}|[nrt/])[A-Za-z0-9+/=\s]*)*)-----END \1PRIVATE KEY-----"
+)
 _OPENSSH = b"openssh-key-v1\x00"
 
 
@@ -64,6 +69,12 @@ def _unbase64(run: str) -> bytes | None:
         return None
 
 
+def _unescape(body: str) -> str:
+    """Armoured text with the escapes of a string literal resolved and white space removed."""
+    plain = _ESCAPE.sub(lambda m: chr(int(m[1], 16)) if m[1] else "/" if m[2] == "/" else " ", body)
+    return "".join(plain.split())
+
+
 def _fields(data: bytes, start: int, end: int) -> list[tuple[int, int, int]] | None:
     """Tag, content start and content end of each field; None unless they fill the range."""
     found = []
@@ -156,7 +167,8 @@ def scan(text: str | None) -> list[Span]:
         return []
     spans = _plain_spans(text)
     for m in _LONG_RUN.finditer(text):
-        spans += _run_spans(text, *m.span())
+        if len(m[0]) >= 24:  # with its padding
+            spans += _run_spans(text, *m.span())
     if "eyJ" in text:  # base64 of the opening of a JSON object
         spans += [
             Span("jwt", *m.span())
@@ -165,7 +177,7 @@ def scan(text: str | None) -> list[Span]:
         ]
     if "PRIVATE KEY-----" in text:
         for m in _ARMOUR.finditer(text):
-            data = _unbase64("".join(m[2].split()))
+            data = _unbase64(_unescape(m[2]))
             if data and (is_key_encoding(data) or _is_openssh_key(data)):
                 spans.append(Span("pem", *m.span()))
     return sorted(set(spans), key=lambda s: (s.start, KINDS.index(s.kind), s.end))

@@ -121,6 +121,27 @@ def test_secrets_are_found_by_pattern_and_structure():
     assert secrets.scan(None) == [] and secrets.redact(None) is None
 
 
+@pytest.mark.parametrize("name", ["PRIVATE_KEY=", "export SIGNING_KEY_OF_THE_SERVICE=", "a=b="])
+def test_encoded_keys_are_found_after_a_name(name):
+    # Made-up keys.
+    readable = base64.b64encode(b"password = hunter2").decode()
+    for value in (base64.b64encode(_der_key()).decode(), _der_key().hex().upper()):
+        assert ("der", len(name), len(name + value)) in secrets.scan(name + value)
+        assert secrets.redact(name + value) == name + secrets.REDACTED
+    assert secrets.redact(name + readable) == name + secrets.REDACTED
+
+
+def test_armoured_keys_are_found_in_json_strings():
+    # A made-up service account.
+    key = base64.encodebytes(_der_key()).decode()
+    armoured = f"-----BEGIN PRIVATE KEY-----\n{key}-----END PRIVATE KEY-----"
+    once = json.dumps({"type": "account", "private_key": armoured + "\n"})
+    for text in (once, json.dumps(once), once.replace("=", "\\u003d").replace("/", "\\/"), once.replace("\\n", "\\r\\n")):
+        assert [s.kind for s in secrets.scan(text)] == ["pem"], text
+        assert "PRIVATE KEY" not in secrets.redact(text)
+    assert not secrets.scan(once.replace(key[:8], "AAAAAAAA"))
+
+
 def test_tokens_equal_the_library_and_decode_back(spark):
     ranks = tokens.read_ranks()
     table = {data: rank for rank, data in tokens.token_bytes(ranks).items()}
