@@ -10,8 +10,10 @@ decoding finds the best labels of a page as a whole.
 The text of a page is its main blocks joined by line feeds, with character
 references decoded and white space inside a block reduced to single spaces.
 Scripts, styles and form fields are never text. Null, empty and text-free
-pages give an empty text; broken markup is read as far as it goes. Pages are
-judged one by one, so repeated rows agree, and extra columns are ignored.
+pages give an empty text; broken markup is read as far as it goes: the head
+ends where content starts, and a control without an end tag at the next block.
+Pages are judged one by one, so repeated rows agree, and extra columns are
+ignored.
 """
 
 from __future__ import annotations
@@ -32,8 +34,14 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NEVER_TEXT = frozenset("head script style noscript template textarea select svg iframe object button".split())
+NEVER_TEXT = frozenset("head title script style noscript template textarea select svg iframe object button".split())
 CLOSED_BY_BLOCKS = "p"
+IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
+CONTROLS = frozenset("button select object svg noscript".split())
+BLOCK_LEVEL = frozenset(
+    """address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2
+    h3 h4 h5 h6 header hgroup li main menu nav ol p pre search section table tbody td tfoot th thead tr ul""".split()
+)
 CLASS_WORDS = frozenset(
     """ad ads advert advertisement article author banner body breadcrumb comment comments consent content cookie
     copyright disqus entry footer form header login main menu meta modal nav navbar navigation newsletter notice popup
@@ -61,12 +69,18 @@ def _text_features(text: str, linked: int) -> list[str]:
 
 
 class _Blocks(HTMLParser):
-    """Collects the leaf blocks of a page with the features of their surroundings."""
+    """Collects the leaf blocks of a page with the features of their surroundings.
+
+    ``unclosed`` gathers the positions of controls without an end tag, which
+    shows only later in the page. A second reading gets them as ``cut_short``.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, cut_short: frozenset[tuple[int, int]] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.cut_short = cut_short
+        self.unclosed: set[tuple[int, int]] = set()
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, list[str]]] = []
+        self.open: list[tuple[str, list[str], tuple[int, int]]] = []
         self.active: dict[str, int] = {}
         self.parts: list[str] = []
         self.linked = 0
@@ -79,11 +93,27 @@ class _Blocks(HTMLParser):
             self.blocks.append(Block(text, ["any", *around, *_text_features(text, self.linked)], main))
         self.parts, self.linked = [], 0
 
+    def end_head(self, tag: str) -> None:
+        """Close the head at a tag that cannot be in it."""
+        if tag in IN_HEAD or not self.active.get("tag:head") or self.active.get("tag:template"):
+            return
+        if tag == "body" or not self.active.get("tag:noscript"):
+            self.close_tag("head")
+
+    def end_controls(self) -> None:
+        """Close the controls that have no end tag, with all that is open in them."""
+        first = next((i for i, (_, _, at) in enumerate(self.open) if at in self.cut_short), len(self.open))
+        while len(self.open) > first:
+            self.close_last()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.end_head(tag)
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE and tag != "br":
             self.flush()
+            if self.cut_short and tag in BLOCK_LEVEL:
+                self.end_controls()
             if self.active.get("tag:" + CLOSED_BY_BLOCKS):
                 self.close_tag(CLOSED_BY_BLOCKS)
         if tag in VOID:
@@ -94,18 +124,25 @@ class _Blocks(HTMLParser):
                 names += {"class:" + w.lower() for w in _CLASS_WORD.findall(value) if w.lower() in CLASS_WORDS}
             elif key in ("data-main", "data-other"):
                 names.append("@" + key[5:])
-        self.open.append((tag, names))
+        self.open.append((tag, names, self.getpos()))
         for name in names:
             self.active[name] = self.active.get(name, 0) + 1
 
+    def close_last(self) -> None:
+        for name in self.open.pop()[1]:
+            self.active[name] -= 1
+
     def close_tag(self, tag: str) -> None:
         if not self.active.get("tag:" + tag):
             return
-        closed = None
-        while closed != tag:
-            closed, names = self.open.pop()
-            for name in names:
-                self.active[name] -= 1
+        while self.open[-1][0] != tag:
+            self.note_unclosed(*self.open[-1])
+            self.close_last()
+        self.close_last()
+
+    def note_unclosed(self, tag: str, names: list[str], at: tuple[int, int]) -> None:
+        if tag in CONTROLS:
+            self.unclosed.add(at)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -113,18 +150,27 @@ class _Blocks(HTMLParser):
         self.close_tag(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and not data.isspace():
+            self.close_tag("head")
         if not any(self.active.get("tag:" + tag) for tag in NEVER_TEXT):
             self.parts.append(data)
             if self.active.get("tag:a"):
                 self.linked += len(data)
 
 
-def leaf_blocks(html: str | None) -> list[Block]:
-    parser = _Blocks()
-    parser.feed(html or "")
+def _read(html: str, cut_short: frozenset[tuple[int, int]] = frozenset()) -> _Blocks:
+    parser = _Blocks(cut_short)
+    parser.feed(html)
     parser.close()
     parser.flush()
-    return parser.blocks
+    for element in parser.open:
+        parser.note_unclosed(*element)
+    return parser
+
+
+def leaf_blocks(html: str | None) -> list[Block]:
+    page = _read(html or "")
+    return _read(html or "", frozenset(page.unclosed)).blocks if page.unclosed else page.blocks
 
 
 @dataclass(frozen=True)

@@ -195,3 +195,22 @@ def test_main_text_of_unseen_pages(spark):
     html = "<nav><a href='/'>Home</a></nav><article><h1>A &amp; B</h1><p>One\n two&nbsp;three.<p>Four <b>fi</b>ve.</article><footer>&copy; X</footer>"
     df = spark.createDataFrame([(html, "t"), (None, "t"), ("", "t"), ("<script>x</script>", "t")], "html string, text string")
     assert [r[0] for r in df.select(pages.extract_main_text("html", model)).collect()] == ["A & B\nOne two three.\nFour five.", "", "", ""]
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<html><head><title>T</title><meta charset=x><body><p>One.<p>Two.</body></html>",
+        "<head><title>T</title><noscript><img src=x></noscript><style>s</style><div>One.</div><p>Two.",
+        "<head><title>T</title>One.<p>Two.",
+        "<head><template><p>x</template><title>T</title></head><body><p>One.</p><p>Two.</p>",
+        "<body><div><button class=share>Share<p>One.</p><p>Two.</p></div>",
+        "<body><select><option>a<option>b<p>One.</p><button>x</button><p>Two.</p>",
+        "<body><object data=x><param name=y><div>One.</div><svg><path d=z><p>Two.</p>",
+        "<body><p>One.</p><button><div>Share</div></button><object><p>No player</p></object><p>Two.</p>",
+    ],
+)
+def test_text_survives_missing_end_tags(html):
+    blocks = pages.leaf_blocks(html)
+    assert [b.text for b in blocks] == ["One.", "Two."]
+    assert not any("share" in f or "button" in f for b in blocks for f in b.features)
