@@ -8,9 +8,9 @@ released block that is due first. At every slot a source is then less than
 one block away from its share. When a source runs out, the others split its
 slots in proportion to their weights. No document is dropped or repeated.
 
-The line is cut into cycles of about ``resolution`` slots in which every
-source places a whole number of blocks, so cycles are independent and equal
-ones share one schedule.
+Release and due slots follow from the weights over the whole line, in parts of
+a billion, so no rounding adds up however long the line is. Slots are dealt in
+stretches of ``resolution``, each taking over where the one before it ended.
 
 Documents are ordered within their source by a hash of ``doc_id``. A null
 source is a source of its own; rows that share an id are all placed; an empty
@@ -29,37 +29,44 @@ from petalwise.sources.tables import read_table
 BLOCK_DOCS = 32
 RESOLUTION = 1000
 TEMPERATURE = 0.7
+PARTS = 1_000_000_000
 MAX_SOURCES = 500
 BUCKET_DOCS = 20_000
 
-# Slots shared out when every source has had the time in which source a places k blocks.
-_SLOTS_AT = "aggregate(active, 0L, (n, b) -> n + least(b.per_cycle * {k}, b.left * a.per_cycle))"
-_WINDOWS = f"""
-transform(active, a -> transform(sequence(0L, a.left - 1), k -> named_struct(
-  'released', {_SLOTS_AT.format(k="k")} div a.per_cycle,
-  'due', ({_SLOTS_AT.format(k="(k + 1)")} + a.per_cycle - 1) div a.per_cycle)))
+# Slots shared out when every source has had the time in which source a places k blocks, times the share of a.
+_SHARED_OUT = "aggregate(sources, 0L, (n, b) -> n + least(b.share * ({k}), b.blocks * {a}.share))"
+# The window of block k of source a; a source without blocks left is never released.
+_WINDOW = f"""
+named_struct(
+  'due', ({_SHARED_OUT.replace("{k}", "{k} + 1")} + {{a}}.share - 1) div {{a}}.share,
+  'i', {{i}},
+  'released', if({{k}} < {{a}}.blocks, {_SHARED_OUT} div {{a}}.share, {2**63 - 1}L),
+  'block', {{k}}, 'blocks', {{a}}.blocks, 'share', {{a}}.share)
 """
-_SCHEDULE = """
-transform(
-  aggregate(
-    sequence(0, cast(slots - 1 as int)),
-    named_struct('done', transform(active, a -> 0), 'turns', cast(array() as array<struct<i: int, turn: bigint>>)),
-    (state, slot) -> transform(
-      array(array_min(filter(
-        transform(windows, (w, i) -> named_struct(
-          'due', get(w, state.done[i]).due, 'i', i, 'released', get(w, state.done[i]).released)),
-        block -> block.released <= slot)).i),
-      pick -> named_struct(
-        'done', transform(state.done, (d, i) -> if(i = pick, d + 1, d)),
-        'turns', concat(state.turns, array(named_struct('i', pick, 'turn', cast(state.done[pick] as bigint)))))
-    )[0]
-  ).turns,
-  (t, slot) -> named_struct('source', active[t.i].source, 'turn', t.turn, 'turn_slot', slot))
+# Per stretch, the block of every slot as its number times the count of sources plus the index of its source.
+_LINE = f"""
+aggregate(
+  sequence(0L, (slots - 1) div {{resolution}}),
+  named_struct('next', transform(sources, (a, i) -> {_WINDOW.format(a="a", i="i", k="0L")}),
+               'stretches', cast(array() as array<array<bigint>>)),
+  (line, stretch) -> transform(
+    array(aggregate(
+      sequence(stretch * {{resolution}}, least((stretch + 1) * {{resolution}}, slots) - 1),
+      named_struct('next', line.next, 'turns', cast(array() as array<bigint>)),
+      (state, slot) -> transform(
+        array(array_min(filter(state.next, w -> w.released <= slot))),
+        pick -> named_struct(
+          'next', transform(state.next, w -> if(w.i = pick.i, {_WINDOW.format(a="w", i="w.i", k="(w.block + 1)")}, w)),
+          'turns', concat(state.turns, array(pick.block * size(sources) + pick.i)))
+      )[0])),
+    dealt -> named_struct('next', dealt.next, 'stretches', concat(line.stretches, array(dealt.turns)))
+  )[0]
+).stretches
 """
 
 
-def _source_table(rows: DataFrame, weights: Mapping[str, float] | None, block_docs: int, resolution: int) -> DataFrame:
-    """Per source: documents, blocks, the blocks it places in one cycle, and where cycles change."""
+def _source_table(rows: DataFrame, weights: Mapping[str, float] | None, block_docs: int) -> DataFrame:
+    """Documents, blocks and weight of every source."""
     counts = rows.groupBy("source").agg(F.count("*").alias("docs"))
     if weights is None:
         weight = F.pow("docs", F.lit(TEMPERATURE))
@@ -68,36 +75,30 @@ def _source_table(rows: DataFrame, weights: Mapping[str, float] | None, block_do
             raise ValueError("every source needs a weight above 0")
         table = F.create_map(*[F.lit(v) for name, w in weights.items() for v in ("=" + name, float(w))])
         weight = F.coalesce(table[F.col("source")], F.lit(float(min(weights.values()))))
-    everything = Window.partitionBy(F.lit(0))
-    per_cycle = F.round(resolution * F.col("weight") / F.sum("weight").over(everything))
-    changes = F.expr("array(0L, blocks div per_cycle, (blocks + per_cycle - 1) div per_cycle)")
-    return (
-        counts.withColumn("blocks", F.ceil(F.col("docs") / block_docs))
-        .withColumn("weight", weight)
-        .withColumn("per_cycle", F.greatest(F.lit(1), per_cycle).cast("long"))
-        .withColumn("starts", F.array_sort(F.array_distinct(F.flatten(F.collect_list(changes).over(everything)))))
-    )
+    return counts.withColumn("blocks", F.ceil(F.col("docs") / block_docs)).withColumn("weight", weight)
 
 
-def _schedule(sources: DataFrame) -> DataFrame:
-    """The slot of every block of a cycle, for each stretch of equal cycles."""
+def _schedule(sources: DataFrame, resolution: int) -> DataFrame:
+    """The slot of every block of every source."""
     return (
-        sources.agg(F.sort_array(F.collect_list(F.struct("source", "blocks", "per_cycle"))).alias("all"), F.first("starts").alias("starts"))
-        .select("all", F.explode("starts").alias("first_cycle"))
-        .withColumn("first_slot", F.expr("aggregate(all, 0L, (n, s) -> n + least(first_cycle * s.per_cycle, s.blocks))"))
-        .withColumn("slots", F.expr("aggregate(all, 0L, (n, s) -> n + least((first_cycle + 1) * s.per_cycle, s.blocks)) - first_slot"))
-        .where("slots > 0")
-        .withColumn(
-            "active",
+        sources.agg(F.sort_array(F.collect_list(F.struct("source", "blocks", "weight"))).alias("all"))
+        .where("size(all) > 0")
+        .withColumn("weight", F.expr("aggregate(all, 0D, (n, s) -> n + s.weight)"))
+        .select(
+            F.expr("transform(all, s -> s.source)").alias("names"),
+            F.expr("aggregate(all, 0L, (n, s) -> n + s.blocks)").alias("slots"),
             F.expr(
-                """transform(
-                    filter(all, s -> s.blocks > first_cycle * s.per_cycle),
-                    s -> named_struct('source', s.source, 'per_cycle', s.per_cycle,
-                                      'left', least(s.per_cycle, s.blocks - first_cycle * s.per_cycle)))"""
-            ),
+                f"""transform(all, s -> named_struct(
+                    'blocks', s.blocks, 'share', greatest(1L, cast(round({PARTS} * s.weight / weight) as bigint))))"""
+            ).alias("sources"),
+        )
+        .select("names", F.posexplode(F.expr(_LINE.format(resolution=f"{resolution}L"))).alias("stretch", "turns"))
+        .select("names", "stretch", F.posexplode("turns").alias("at", "turn"))
+        .select(
+            F.expr("names[cast(turn % size(names) as int)]").alias("source"),
+            F.expr("turn div size(names)").alias("block"),
+            F.expr(f"stretch * {resolution}L + at").alias("slot"),
         )
-        .withColumn("windows", F.expr(_WINDOWS))
-        .select("first_cycle", "first_slot", "slots", F.expr(f"inline({_SCHEDULE})"))
     )
 
 
@@ -121,35 +122,37 @@ def mix_sources(
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source"),
         F.xxhash64("doc_id").alias("order"),
     )
-    sources = _source_table(rows, weights, block_docs, resolution)
+    sources = _source_table(rows, weights, block_docs)
     if sources.select("source").limit(MAX_SOURCES + 1).count() > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
 
-    bucketed = rows.join(F.broadcast(sources), "source").withColumn(
+    bucketed = rows.join(F.broadcast(sources.select("source", "docs")), "source").withColumn(
         "bucket", F.expr(f"pmod(order, docs div {BUCKET_DOCS} + 1)")
     )
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         bucketed.groupBy("source", "bucket")
         .agg(F.count("*").alias("n"))
-        .select("source", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+        .select("source", "bucket", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    )
+    slots = (
+        offsets.withColumn("block", F.explode(F.expr(f"sequence(earlier div {block_docs}, (earlier + n - 1) div {block_docs})")))
+        .join(_schedule(sources, resolution), ["source", "block"])
+        .groupBy("source", "bucket", "earlier")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "slot"))).alias("slots"))
     )
     within = Window.partitionBy("source", "bucket").orderBy("order", "row.doc_id")
-    placed = (
+    return (
         bucketed.withColumn("number", F.row_number().over(within) - 1)
-        .join(offsets, ["source", "bucket"])
+        .join(slots, ["source", "bucket"])
         .withColumn("number", F.col("number") + F.col("earlier"))
         .withColumn("block", F.expr(f"number div {block_docs}"))
-        .withColumn("place", F.expr(f"cast(number % {block_docs} as int)"))
-        .withColumn("cycle", F.expr("block div per_cycle"))
-        .withColumn("turn", F.expr("block % per_cycle"))
-        .withColumn("first_cycle", F.expr("array_max(filter(starts, s -> s <= cycle))"))
-    )
-    return placed.join(F.broadcast(_schedule(sources)), ["source", "first_cycle", "turn"]).select(
-        "row",
-        "block",
-        F.expr("first_slot + (cycle - first_cycle) * slots + turn_slot").alias("slot"),
-        "place",
+        .select(
+            "row",
+            "block",
+            F.expr("slots[cast(block - slots[0].block as int)].slot").alias("slot"),
+            F.expr(f"cast(number % {block_docs} as int)").alias("place"),
+        )
     )
 
 

@@ -56,6 +56,18 @@ def test_sources_stay_within_a_block_of_their_share(spark):
     assert mix_sources(df.limit(0)).count() == 0
 
 
+def test_uneven_weights_hold_over_many_stretches(spark):
+    names = ["a"] * 3000 + ["b"] * 1500 + ["c"] * 700 + ["d"] * 2
+    weights = {"a": 0.5707, "b": 0.2929, "c": 0.136, "d": 0.0004}
+    df = spark.createDataFrame(list(enumerate(names)), "doc_id long, source string")
+    rows = mix_sources(df, weights, block_docs=1, resolution=20).select("row.source", "slot").collect()
+    assert sorted(r["slot"] for r in rows) == list(range(len(names)))
+    placed = np.array([r["source"] for r in sorted(rows, key=lambda r: r["slot"])])
+    n = np.arange(1, 4900)  # all sources last this long
+    for source, share in weights.items():
+        assert np.abs((placed == source).cumsum()[: len(n)] - share * n).max() < 1
+
+
 def test_chats_are_linked_ordered_and_checked(spark):
     # Made-up conversation, calls and results.
     said = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", None)], "conv_id long, turn long, role string, text string")
