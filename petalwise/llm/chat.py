@@ -1,7 +1,7 @@
 """Format conversations that call tools as canonical JSON messages.
 
-Tool calls and their results arrive as separate tables and are joined by call
-id. A call may use the result of an earlier call (``after``); calls are
+Tool calls and their results arrive as separate tables and are joined by
+conversation and call id, as ids may start anew in every conversation. A call may use the result of an earlier call (``after``); calls are
 ordered so that every call follows the one it depends on, and each result
 follows its call. Arguments are checked against the tool's schema. Everything
 is DataFrame expressions.
@@ -12,11 +12,13 @@ it, so that a conversation of any length never has to fit in one task:
 result). ``json`` has sorted keys and no spaces. ``problems`` lists what is
 wrong with a call or result: ``unknown_tool``, ``invalid_json``,
 ``missing:<name>``, ``unexpected:<name>``, ``type:<name>``, ``unknown_call``,
-``no_result``, ``unknown_dependency``, ``cycle``. Calls in a cycle keep their
-own turn.
+``no_result``, ``unknown_dependency``, ``cycle``, ``duplicate_id``. Calls in a
+cycle keep their own turn.
 
-Repeated rows of one call id count once (the smallest one); every message and
-result row is kept. Null texts become JSON null. Rows without a call id are
+Identical rows of a call count once. Different calls with one id in one
+conversation are all kept and marked ``duplicate_id``; results and dependencies
+that name the id go with the smallest of them. Every message and result row is
+kept. Null texts become JSON null. Rows without a call id are
 reported as they are and join with nothing.
 """
 
@@ -38,17 +40,22 @@ TYPE_PATTERNS = {
 }
 
 
+def _key(call_id: str):
+    """A call id within its conversation; rows without a conversation share one."""
+    return F.when(F.col(call_id).isNotNull(), F.struct("conv_id", F.col(call_id).alias("id")))
+
+
 def _ordered(calls: DataFrame) -> DataFrame:
     """Add ``depth`` and the turn from which each call can run.
 
     Every round doubles the distance a call looks back along its chain of
     dependencies, so chains of any length take a logarithmic number of rounds.
     """
-    known = calls.select(F.col("call_id").alias("after"), F.lit(True).alias("known"))
+    known = calls.select(F.col("key").alias("after_key"), F.lit(True).alias("known"))
     chains = stored(
-        calls.join(known, "after", "left").select(
-            "call_id",
-            F.when(F.col("known"), F.col("after")).alias("up"),
+        calls.join(known, "after_key", "left").select(
+            "key",
+            F.when(F.col("known"), F.col("after_key")).alias("up"),
             F.col("known").cast("long").alias("depth"),
             F.col("turn").alias("start"),
         ).fillna(0, ["depth"]),
@@ -58,10 +65,10 @@ def _ordered(calls: DataFrame) -> DataFrame:
     for _ in range(rounds):
         if chains.where("up is not null").isEmpty():
             break
-        above = chains.select(F.col("call_id").alias("up"), F.struct("up", "depth", "start").alias("above"))
+        above = chains.select(F.col("key").alias("up"), F.struct("up", "depth", "start").alias("above"))
         chains = stored(
             chains.join(above, "up", "left").select(
-                "call_id",
+                "key",
                 F.col("above.up").alias("up"),
                 (F.col("depth") + F.coalesce("above.depth", F.lit(0))).alias("depth"),
                 F.greatest("start", "above.start").alias("start"),
@@ -69,7 +76,7 @@ def _ordered(calls: DataFrame) -> DataFrame:
             "call_chains",
         )
     looping = F.col("up").isNotNull()
-    return calls.join(chains, "call_id", "left").select(
+    return calls.join(chains, "key", "left").select(
         calls["*"],
         F.when(~looping, F.col("depth")).otherwise(0).alias("depth"),
         F.when(~looping, F.col("start")).otherwise(F.col("turn")).alias("start"),
@@ -77,6 +84,36 @@ def _ordered(calls: DataFrame) -> DataFrame:
     )
 
 
+def _linked(calls: DataFrame) -> DataFrame:
+    """Distinct calls in order; ``first`` marks the one that stands for its id."""
+    fields = F.struct("turn", "tool", "arguments", "after")
+    unnamed = calls.where("call_id is null").select("conv_id", "call_id", fields.alias("call"))
+    named = stored(calls.where("call_id is not null").select(_key("call_id").alias("key"), fields.alias("call")).distinct(), "named_calls")
+    heads = named.groupBy("key").agg(F.min("call").alias("head"), (F.count("*") > 1).alias("duplicate"))
+
+    def row(call, first, duplicate):
+        return ["conv_id", "call_id", f"{call}.*", F.lit(first).alias("first"), duplicate.alias("duplicate")]
+
+    def keyed(rows):
+        return rows.withColumn("key", _key("call_id")).withColumn("after_key", _key("after"))
+
+    ids = {"conv_id": F.col("key.conv_id"), "call_id": F.col("key.id")}
+    ordered = stored(_ordered(keyed(heads.withColumns(ids).select(row("head", True, F.col("duplicate"))))), "calls")
+    others = named.join(heads.where("duplicate"), "key").where("call != head").withColumns(ids).select(row("call", False, F.lit(True)))
+    above = ordered.select(F.col("key").alias("after_key"), F.struct("depth", "start", "cycle").alias("above"))
+    looping = F.coalesce(F.col("above.cycle") | (F.col("after") == F.col("call_id")), F.lit(False))
+    others = keyed(others).join(above, "after_key", "left").select(
+        *[c for c in ordered.columns if c not in ("depth", "start", "cycle")],
+        F.when(looping | F.col("above").isNull(), 0).otherwise(F.col("above.depth") + 1).alias("depth"),
+        F.when(looping, F.col("turn")).otherwise(F.greatest("turn", "above.start")).alias("start"),
+        looping.alias("cycle"),
+    )
+    alone = keyed(unnamed.select(row("call", False, F.lit(False)))).select(
+        "*", F.lit(0).cast("long").alias("depth"), F.col("turn").alias("start"), F.lit(False).alias("cycle")
+    )
+    return stored(ordered.unionByName(others).unionByName(alone), "calls")
+
+
 def _argument_problems(arguments: str, parameters: str):
     """Names of parameters that are missing, unexpected or of another type."""
     given, wanted = F.map_keys(arguments), F.col(parameters)
@@ -102,7 +139,9 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, tool
 
     ``messages``: ``conv_id``, ``turn``, ``role``, ``text``. ``calls``:
     ``call_id``, ``conv_id``, ``turn``, ``tool``, ``arguments`` (JSON),
-    ``after`` (a call id or null). ``results``: ``call_id``, ``content``.
+    ``after`` (a call id of the conversation or null). ``results``: ``conv_id``,
+    ``call_id``, ``content``; without ``conv_id``, a result goes with the only
+    conversation that has its call id, and is unknown if there are several.
     ``tools``: ``tool`` and ``parameters``, an array of ``name``, ``type``
     (a key of ``TYPE_PATTERNS``) and ``required``; one small row per tool.
     """
@@ -116,17 +155,20 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, tool
         F.array().cast("array<string>").alias("problems"),
     )
 
-    fields = F.struct("conv_id", "turn", "tool", "arguments", "after")
-    named = calls.where("call_id is not null").groupBy("call_id").agg(F.min(fields).alias("call")).select("call_id", "call.*")
-    unnamed = calls.where("call_id is null").select("call_id", "conv_id", "turn", "tool", "arguments", "after")
-    linked = stored(
-        _ordered(named).unionByName(
-            unnamed.select("*", F.lit(0).cast("long").alias("depth"), F.col("turn").alias("start"), F.lit(False).alias("cycle"))
-        ),
-        "calls",
-    )
-    answered = results.groupBy("call_id").count().select("call_id", F.lit(True).alias("answered"))
-    existing = linked.select(F.col("call_id").alias("after"), F.lit(True).alias("exists")).where("after is not null")
+    linked = _linked(calls)
+    firsts = linked.where("first")
+    if "conv_id" in results.columns:
+        results = results.withColumn("key", _key("call_id"))
+    else:
+        conversation = F.struct("conv_id")
+        owners = firsts.groupBy("call_id").agg(F.min(conversation).alias("owner"), F.max(conversation).alias("last"))
+        results = (
+            results.join(owners.where("owner = last"), "call_id", "left")
+            .withColumn("conv_id", F.col("owner.conv_id"))
+            .withColumn("key", F.when(F.col("owner").isNotNull(), _key("call_id")))
+        )
+    answered = results.groupBy("key").count().select("key", F.lit(True).alias("answered"))
+    existing = firsts.select(F.col("key").alias("after_key"), F.lit(True).alias("exists"))
     catalog = tools.groupBy("tool").agg(F.min("parameters").alias("parameters"))
 
     def problem(label, when):
@@ -136,8 +178,8 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, tool
     by_name = F.from_json("arguments", "map<string,variant>")
     is_object = F.coalesce(F.rlike(F.schema_of_variant(parsed), F.lit("^OBJECT")), F.lit(False))
     called = (
-        linked.join(answered, "call_id", "left")
-        .join(existing, "after", "left")
+        linked.join(answered, "key", "left")
+        .join(existing, "after_key", "left")
         .join(catalog, "tool", "left")
         .withColumn("valid", is_object)
         .withColumn("given", F.when(F.col("valid"), by_name))
@@ -161,19 +203,20 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, tool
                         problem("no_result", F.col("answered").isNull()),
                         problem("unknown_dependency", F.col("after").isNotNull() & F.col("exists").isNull()),
                         problem("cycle", F.col("cycle")),
+                        problem("duplicate_id", F.col("duplicate")),
                     ),
                     F.coalesce(_argument_problems("given", "parameters"), F.array().cast("array<string>")),
                 )
             ).alias("problems"),
         )
     )
-    returned = results.join(linked.select("call_id", "conv_id", "start", "depth"), "call_id", "left").select(
+    returned = results.join(firsts.select("key", "start", "depth", "duplicate"), "key", "left").select(
         "conv_id",
         F.col("start").alias("turn"),
         "depth",
         "call_id",
         F.lit(2).alias("part"),
         F.to_json(F.struct("content", F.col("call_id").alias("id"), F.lit("tool").alias("role")), {"ignoreNullFields": "false"}).alias("json"),
-        F.array_compact(F.array(problem("unknown_call", F.col("depth").isNull()))).alias("problems"),
+        F.array_compact(F.array(problem("unknown_call", F.col("depth").isNull()), problem("duplicate_id", F.col("duplicate")))).alias("problems"),
     )
     return said.unionByName(called).unionByName(returned)

@@ -95,6 +95,44 @@ def test_chats_are_linked_ordered_and_checked(spark):
     assert found["zz", 2]["problems"] == ["unknown_call"]
 
 
+def test_call_ids_hold_within_their_conversation(spark):
+    # Made-up calls and results.
+    said = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    rows = [
+        ("c0", 1, 1, "t", '{"q":1}', None),
+        ("c1", 1, 3, "t", '{"q":2}', "c0"),
+        ("c0", 2, 5, "t", '{"q":3}', None),
+        ("c0", 2, 5, "t", '{"q":3}', None),
+        ("c1", 2, 3, "t", '{"q":4}', "c0"),
+        ("c0", None, 1, "t", '{"q":5}', None),
+        ("c0", None, 1, "t", '{"q":6}', None),
+        ("c0", None, 1, "t", '{"q":7}', "c9"),
+    ]
+    calls = spark.createDataFrame(rows, "call_id string, conv_id long, turn long, tool string, arguments string, after string")
+    results = spark.createDataFrame(
+        [(1, "c0", "r1"), (2, "c0", "r2"), (None, "c0", "r3"), (3, "c0", "r4"), (1, "c1", "r5")], "conv_id long, call_id string, content string"
+    )
+    tools = spark.createDataFrame([("t", [("q", "number", True)])], "tool string, parameters array<struct<name:string,type:string,required:boolean>>")
+    found = format_chats(said, calls, results, tools).collect()
+    got = sorted((r["conv_id"] or 0, r["call_id"], r["part"], r["turn"] or 0, r["depth"] or 0, r["problems"]) for r in found)
+    assert got == [
+        (0, "c0", 1, 1, 0, ["duplicate_id"]),
+        (0, "c0", 1, 1, 0, ["duplicate_id"]),
+        (0, "c0", 1, 1, 0, ["unknown_dependency", "duplicate_id"]),
+        (0, "c0", 2, 1, 0, ["duplicate_id"]),
+        (1, "c0", 1, 1, 0, []),
+        (1, "c0", 2, 1, 0, []),
+        (1, "c1", 1, 3, 1, []),
+        (1, "c1", 2, 3, 1, []),
+        (2, "c0", 1, 5, 0, []),
+        (2, "c0", 2, 5, 0, []),
+        (2, "c1", 1, 5, 1, ["no_result"]),
+        (3, "c0", 2, 0, 0, ["unknown_call"]),
+    ]
+    by_id = [r for r in format_chats(said, calls, results.drop("conv_id"), tools).collect() if r["part"] == 2]
+    assert len(by_id) == 5 and all(r["problems"] == ["unknown_call"] and r["conv_id"] is None for r in by_id)
+
+
 def test_pipeline_keeps_one_of_each_group_and_removes_secrets(spark, tiny_dir):
     text = " ".join(f"word{i} and more" for i in range(60))
     rows = [(1, text, "en", "s", 0), (2, text + " end", None, "s", 0), (3, None, "en", "s", 0), (4, "!!", "en", None, 0), (5, "the password: abc12345 here", "en", None, 0)]
