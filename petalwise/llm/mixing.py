@@ -30,7 +30,6 @@ BLOCK_DOCS = 32
 RESOLUTION = 1000
 TEMPERATURE = 0.7
 PARTS = 1_000_000_000
-MAX_SOURCES = 500
 BUCKET_DOCS = 20_000
 
 # Slots shared out when every source has had the time in which source a places k blocks, times the share of a.
@@ -114,8 +113,8 @@ def mix_sources(
     the smallest one. Without it the weight is the document count to the power
     0.7, which favours small sources. Returns ``row`` (the input row),
     ``block`` (number within the source), ``slot`` and ``place`` within the
-    block; ordering by slot and place gives the mixture. Weights apply to a
-    bounded list of sources: more than ``MAX_SOURCES`` raise an error.
+    block; ordering by slot and place gives the mixture. There may be any number
+    of sources; the time to schedule grows with blocks times sources.
     """
     rows = documents.select(
         F.struct("*").alias("row"),
@@ -123,9 +122,6 @@ def mix_sources(
         F.xxhash64("doc_id").alias("order"),
     )
     sources = _source_table(rows, weights, block_docs)
-    if sources.select("source").limit(MAX_SOURCES + 1).count() > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
-
     bucketed = rows.join(F.broadcast(sources.select("source", "docs")), "source").withColumn(
         "bucket", F.expr(f"pmod(order, docs div {BUCKET_DOCS} + 1)")
     )

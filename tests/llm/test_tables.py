@@ -68,6 +68,14 @@ def test_uneven_weights_hold_over_many_stretches(spark):
         assert np.abs((placed == source).cumsum()[: len(n)] - share * n).max() < 1
 
 
+def test_many_sources_are_mixed(spark):
+    df = spark.range(3000).selectExpr("id as doc_id", "concat('site', id % 1000) as source")
+    rows = mix_sources(df, block_docs=1).select("row.source", "slot").collect()
+    placed = [r["source"] for r in sorted(rows, key=lambda r: r["slot"])]
+    assert sorted(r["slot"] for r in rows) == list(range(3000))
+    assert all(len(set(placed[n : n + 1000])) == 1000 for n in (0, 1000, 2000))
+
+
 def test_chats_are_linked_ordered_and_checked(spark):
     # Made-up conversation, calls and results.
     said = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", None)], "conv_id long, turn long, role string, text string")
