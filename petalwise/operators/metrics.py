@@ -156,18 +156,19 @@ def meets(value: Column, threshold: float) -> Column:
 
 
 def gate(
-    summ: DataFrame, keys: list[str], min_accuracy: float = 0.85, min_macro_f1: float = 0.85
+    summ: DataFrame, keys: list[str], min_accuracy: float = 0.85, min_macro_f1: float = 0.85, report_rows: bool = False
 ) -> DataFrame:
     """Quality gate per group: checks, verdict and one message per failure.
 
     A threshold of 0 is applied as 0; a group without rows has null metrics and
-    fails both.
+    fails both. With ``report_rows`` the lack of rows has a message of its own.
     """
     has_rows = F.coalesce(F.col("n_rows"), F.lit(0)) > 0
     acc_ok = meets(F.col("accuracy"), min_accuracy)
     f1_ok = meets(F.col("macro_f1"), min_macro_f1)
     errors = F.filter(
         F.array(
+            F.when(~has_rows, F.lit("no usable rows")) if report_rows else F.lit(None).cast("string"),
             F.when(
                 ~acc_ok,
                 F.concat(
@@ -207,8 +208,13 @@ def split_metrics(scored: DataFrame, classes: ClassMap, split_col: str = "split"
     accuracy, macro F1 / precision / recall, weighted F1 and ``f1_<class>``
     for every class of the target map (0 when the class is absent).
     """
+    return split_count_metrics(count_table(scored, [split_col]), classes, split_col)
+
+
+def split_count_metrics(counts: DataFrame, classes: ClassMap, split_col: str = "split") -> DataFrame:
+    """:func:`split_metrics` from a count table that has the split among its keys."""
     prefix = F.when(F.col(split_col) == "test", F.lit("val_")).otherwise(F.lit("train_"))
-    counts = count_table(scored.withColumn("_prefix", prefix), ["_prefix"])
+    counts = counts.withColumn("_prefix", prefix)
     per = per_class(counts, ["_prefix"])
     summ = summary(per, ["_prefix"])
     overall = summ.select(
@@ -233,7 +239,7 @@ def split_metrics(scored: DataFrame, classes: ClassMap, split_col: str = "split"
             )
         ).alias("x"),
     ).select("_prefix", "x.label", "x.name")
-    f1s =class_grid.join(per.select("_prefix", "label", "f1"), ["_prefix", "label"], "left").select(
+    f1s = class_grid.join(per.select("_prefix", "label", "f1"), ["_prefix", "label"], "left").select(
         F.concat("_prefix", "name").alias("metric"), F.coalesce(F.col("f1"), F.lit(0.0)).alias("value")
     )
     return overall.unionByName(f1s)

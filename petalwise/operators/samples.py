@@ -103,6 +103,39 @@ def holdout_split(df: DataFrame, key: str = KEY, modulus: int = 5) -> DataFrame:
     )
 
 
+def judged_samples(
+    samples: DataFrame,
+    classes: ClassMap,
+    group: CompiledGroup,
+    required: tuple[str, ...],
+    version: int | None = None,
+) -> DataFrame:
+    """The current row of every sample with the group's features, ``known`` (class) and ``clean``.
+
+    Among tied current rows a clean one is preferred, so ``clean`` rows are
+    those of :func:`clean_samples`. Everything a report on cleaning and a
+    training table need comes from this one pass.
+    """
+    cols = dict.fromkeys([KEY, "table_version", "ingested_at", "species_encoded", *MEASUREMENTS, *required, *group.source_columns])
+    current = _latest(samples.select(*[F.col(f"`{c}`") for c in cols if c in samples.columns]), version, False)
+    known = F.coalesce(classes.is_code(F.col("species_encoded")), F.lit(False))
+    usable = known
+    for c in required:
+        usable = usable & not_missing(F.col(c))
+    for feature in group.columns():
+        usable = usable & feature.isNotNull()
+    rows = current.withColumn("known", known).withColumn("clean", usable)
+    same = Window.partitionBy(KEY)
+    order = [F.desc("clean"), *[F.col(c).asc_nulls_last() for c in _TIE_ORDER if c in cols]]
+    return (
+        rows.withColumn("known", F.max("known").over(same))
+        .withColumn("_tie", F.row_number().over(same.orderBy(*order)))
+        .where("_tie = 1")
+        .select("*", *group.columns(), F.col("species_encoded").cast("long").alias(LABEL))
+        .drop("_tie")
+    )
+
+
 @dataclass(frozen=True)
 class CleaningCounts:
     rows_read: int

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +28,10 @@ from petalwise.operators.artifact import (
     save_artifact,
 )
 from petalwise.operators.learners import CONCURRENT_FITS, PROBA, fit_learner, linear_importances, tree_importances
-from petalwise.operators.samples import KEY, LABEL, clean_samples, cleaning_counts, holdout_split
+from petalwise.operators.samples import KEY, LABEL, CleaningCounts, clean_samples, holdout_split, judged_samples
 from petalwise.operators.scaling import ScaleStat, fit_statistics
 from petalwise.operators.split import kfold_stratified, split_stratified
-from petalwise.session import scratch_path
+from petalwise.session import scratch_folder, scratch_path
 from petalwise.sources.tables import MEASUREMENTS, check_version, read_table
 
 
@@ -67,16 +67,21 @@ class TrainConfig:
     min_macro_f1: float = 0.85
     version: int | None = None
     require_all_measurements: bool = False
+    group_version: int | None = None  # newest if None
+    record: dict | None = None  # more facts to store with the model
 
 
 @dataclass
 class Prepared:
-    """Clean, featurised, split samples, written to the work folder."""
+    """Clean, featurised, split samples, written to the work folder.
+
+    ``folder`` takes further tables made from them; a fresh one each if None.
+    """
 
     data: DataFrame
     group: CompiledGroup
     classes: ClassMap
-    counts: dict = field(default_factory=dict)
+    folder: str | None = None
 
     @property
     def features(self) -> list[str]:
@@ -89,9 +94,9 @@ class Prepared:
         return self.data.filter(F.col("split") == "test")
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the work folder and read it back."""
-    path = scratch_path(spark, "tables", name)
+def materialize(spark: SparkSession, df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` to a fresh folder (of ``folder``, or of the work folder) and read it back."""
+    path = f"{folder}/{name}" if folder else scratch_path(spark, "tables", name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -99,20 +104,30 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def prepare(spark: SparkSession, inputs: TrainingInputs, cfg: TrainConfig) -> Prepared:
     """Clean samples with the group's features and a train/test split."""
     classes = load_class_map(inputs.class_labels)
-    group = compile_group(inputs.catalog, inputs.groups, cfg.group, inputs.samples.columns)
-    required = MEASUREMENTS if cfg.require_all_measurements else group.source_columns
-    clean = clean_samples(inputs.samples, classes, tuple(required), cfg.version, group)
-    keep = [KEY, LABEL, *sorted(set(MEASUREMENTS) | set(group.source_columns)), *group.names]
+    group = compile_group(inputs.catalog, inputs.groups, cfg.group, inputs.samples.columns, cfg.group_version)
+    clean = clean_samples(inputs.samples, classes, required_columns(group, cfg), cfg.version, group)
+    return split_samples(spark, clean, group, classes, cfg)
+
+
+def required_columns(group: CompiledGroup, cfg: TrainConfig) -> tuple[str, ...]:
+    """Measurements that every training row must have."""
+    return tuple(MEASUREMENTS if cfg.require_all_measurements else group.source_columns)
+
+
+def split_samples(
+    spark: SparkSession, clean: DataFrame, group: CompiledGroup, classes: ClassMap, cfg: TrainConfig, folder: str | None = None
+) -> Prepared:
+    """Split clean samples that carry the group's features, and write them."""
+    keep = dict.fromkeys([KEY, LABEL, *(c for c in (*MEASUREMENTS, *group.source_columns) if c in clean.columns), *group.names])
     clean = clean.select(*[F.col(f"`{c}`") for c in keep])
     if cfg.split == "holdout":
         split = holdout_split(clean)
     elif cfg.split == "stratified":
-        clean = materialize(spark, clean, "clean")
+        clean = materialize(spark, clean, "clean", folder)
         split = split_stratified(clean, cfg.test_size, cfg.seed)
     else:
         raise ValueError(f"unknown split {cfg.split!r}")
-    data = materialize(spark, split, "prepared")
-    return Prepared(data, group, classes)
+    return Prepared(materialize(spark, split, "prepared", folder), group, classes, folder)
 
 
 @dataclass
@@ -122,13 +137,16 @@ class Fit:
     fitted: object
 
 
-def fit_model(prepared: Prepared, cfg: TrainConfig, train: DataFrame | None = None) -> Fit:
-    """Scaling statistics on training rows, then the learner on scaled rows."""
+def fit_model(
+    prepared: Prepared, cfg: TrainConfig, train: DataFrame | None = None, stats: list[ScaleStat] | None = None
+) -> Fit:
+    """Scaling statistics on training rows (unless given), then the learner on scaled rows."""
     rows = prepared.train() if train is None else train
-    stats = fit_statistics(rows, prepared.features, cfg.scaling)
+    if stats is None:
+        stats = fit_statistics(rows, prepared.features, cfg.scaling)
     vectors = assemble_features(rows, prepared.group, stats)
     fitted = fit_learner(cfg.learner, vectors, prepared.classes.codes, cfg.params)
-    artifact = build_artifact(prepared.group, stats, fitted, prepared.classes, cfg.scaling, cfg.version)
+    artifact = build_artifact(prepared.group, stats, fitted, prepared.classes, cfg.scaling, cfg.version, cfg.record)
     return Fit(artifact, stats, fitted)
 
 
@@ -163,7 +181,7 @@ def _fold_scores(prepared: Prepared, folded: DataFrame, cfg: TrainConfig, fold:
 
 def assign_folds(spark: SparkSession, prepared: Prepared, k: int, seed: int) -> DataFrame:
     """Training rows with their stratified ``fold``, written once."""
-    return materialize(spark, kfold_stratified(prepared.train().drop("split"), k, seed), "folds")
+    return materialize(spark, kfold_stratified(prepared.train().drop("split"), k, seed), "folds", prepared.folder)
 
 
 def cross_validate(
@@ -242,17 +260,24 @@ def train_job(spark: SparkSession, inputs: TrainingInputs, cfg: TrainConfig, out
     ``validation_failed``; any other failure raises.
     """
     classes = load_class_map(inputs.class_labels)
-    group = compile_group(inputs.catalog, inputs.groups, cfg.group, inputs.samples.columns)
+    group = compile_group(inputs.catalog, inputs.groups, cfg.group, inputs.samples.columns, cfg.group_version)
+    stored = inputs.samples
     if cfg.version is not None:
-        check_version(inputs.samples, cfg.version)
-    required = MEASUREMENTS if cfg.require_all_measurements else group.source_columns
-    # Independent Spark jobs are submitted together so the cluster stays busy:
-    # the cleaning report with the prepared table, then the final fit with the
-    # cross-validation folds.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        counting = pool.submit(cleaning_counts, inputs.samples, classes, tuple(required), cfg.version)
-        prepared = prepare(spark, inputs, cfg)
-        cleaning = counting.result()
+        check_version(stored, cfg.version)
+        stored = stored.where(F.col("table_version") <= cfg.version)
+    with scratch_folder(spark, "training") as folder:
+        judged = judged_samples(inputs.samples, classes, group, required_columns(group, cfg), cfg.version)
+        judged = materialize(spark, judged, "judged", folder)
+        counted = judged.agg(F.count("*"), F.count_if(~F.col("known")), F.count_if(F.expr("known and not clean")), F.count_if("clean")).first()
+        prepared = split_samples(spark, judged.where("clean"), group, classes, cfg, folder)
+        return train_prepared(spark, prepared, CleaningCounts(stored.count(), *counted), cfg, output_dir)
+
+
+def train_prepared(
+    spark: SparkSession, prepared: Prepared, cleaning: CleaningCounts, cfg: TrainConfig, output_dir: str
+) -> DataFrame:
+    """The part of :func:`train_job` that follows cleaning and splitting."""
+    classes = prepared.classes
     spark.createDataFrame(
         [
             (
@@ -269,16 +294,17 @@ def train_job(spark: SparkSession, inputs: TrainingInputs, cfg: TrainConfig, out
     split_counts = {r["split"]: int(r["count"]) for r in prepared.data.groupBy("split").count().collect()}
     rows_train, rows_test = split_counts.get("train", 0), split_counts.get("test", 0)
 
+    # The final fit and the folds are independent Spark jobs, submitted together so the cluster stays busy.
     with ThreadPoolExecutor(max_workers=2) as pool:
         fitting = pool.submit(fit_model, prepared, cfg)
         folds = cross_validate(spark, prepared, cfg)
         fit = fitting.result()
     cv_mean, cv_std = cv_summary(folds)
 
-    scored = predict_prepared(fit.artifact, prepared.data)
-    scored = materialize(spark, scored, "scored")
-    M.split_metrics(scored, classes).write.mode("overwrite").parquet(f"{output_dir}/metrics_by_split")
-    test_counts = M.count_table(scored.filter(F.col("split") == "test"), [])
+    counts = M.count_table(predict_prepared(fit.artifact, prepared.data), ["split"])
+    counts = materialize(spark, counts, "counts", prepared.folder)
+    M.split_count_metrics(counts, classes).write.mode("overwrite").parquet(f"{output_dir}/metrics_by_split")
+    test_counts = counts.where("split = 'test'").drop("split")
     M.confusion_matrix(test_counts, []).write.mode("overwrite").parquet(f"{output_dir}/confusion_matrix")
     M.classification_report(M.per_class(test_counts, []), [], classes).write.mode("overwrite").parquet(
         f"{output_dir}/classification_report"
@@ -292,7 +318,7 @@ def train_job(spark: SparkSession, inputs: TrainingInputs, cfg: TrainConfig, out
             "fold long, n_train long, n_val long, accuracy double, macro_f1 double",
         ).write.mode("overwrite").parquet(f"{output_dir}/cv_folds")
 
-    summ = evaluate(scored.filter(F.col("split") == "test"))
+    summ = M.summary(M.per_class(test_counts, []), [])
     verdict = M.gate(summ, [], cfg.min_accuracy, cfg.min_macro_f1).first()
     val_acc = verdict["accuracy"] if verdict else None
     val_f1 = verdict["macro_f1"] if verdict else None
