@@ -25,7 +25,7 @@ from petalwise.plans.training import load_inputs
 from petalwise.session import scratch_path
 from petalwise.sources.tables import MEASUREMENTS, newest_version, read_table
 
-LAST = F.lit(2**63 - 1)
+LAST = 2**63 - 1  # in place of a missing species or event time
 
 
 def _rank(group: CompiledGroup) -> Column:
@@ -34,9 +34,9 @@ def _rank(group: CompiledGroup) -> Column:
     return F.struct(
         (-F.col("table_version")).alias("version"),
         (-F.unix_micros("ingested_at")).alias("arrival"),
-        F.coalesce("species_encoded", LAST).alias("species"),
+        F.coalesce("species_encoded", F.lit(LAST)).alias("species"),
         *values,
-        F.coalesce(-F.unix_micros("event_timestamp"), LAST).alias("event"),
+        F.coalesce(-F.unix_micros("event_timestamp"), F.lit(LAST)).alias("event"),
     )
 
 
@@ -122,3 +122,48 @@ def point_in_time_features(spark: SparkSession, tables_dir: str, group: str = "a
     inputs = load_inputs(spark, tables_dir)
     compiled = compile_group(inputs.catalog, inputs.groups, group, inputs.samples.columns)
     return features_when_scored(read_table(spark, tables_dir, "holdout_scores"), inputs.samples, compiled)
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB SQL over the same tables (registered as views under their names).
+
+
+def _number(column: str) -> str:
+    return f"CASE WHEN isnan({column}) THEN NULL ELSE {column} END"
+
+
+_LENGTHS = {c: _number(c) for c in MEASUREMENTS}
+_FEATURES = ", ".join(
+    [
+        f"{_LENGTHS['sepal_length']} AS bloom_sepal_len_cm_v1",
+        f"{_LENGTHS['sepal_width']} AS bloom_sepal_wid_cm_v1",
+        f"{_LENGTHS['petal_length']} AS bloom_petal_len_cm_v1",
+        f"{_LENGTHS['petal_width']} AS bloom_petal_wid_cm_v1",
+        f"({_LENGTHS['petal_length']}) / nullif(({_LENGTHS['petal_width']}) + 1e-8, 0) AS bloom_petal_shape_v1",
+        f"({_LENGTHS['sepal_length']}) / nullif(({_LENGTHS['sepal_width']}) + 1e-8, 0) AS bloom_sepal_shape_v1",
+        f"({_LENGTHS['petal_length']}) * ({_LENGTHS['petal_width']}) AS bloom_petal_area_v1",
+        f"({_LENGTHS['sepal_length']}) * ({_LENGTHS['sepal_width']}) AS bloom_sepal_area_v1",
+    ]
+)
+_RANKING = ", ".join(
+    ["table_version DESC NULLS LAST", "ingested_at DESC", "species_encoded ASC NULLS LAST"]
+    + [f"coalesce({c}, 'NaN'::DOUBLE) ASC" for c in MEASUREMENTS]
+    + ["event_timestamp DESC NULLS LAST"]
+)
+
+FEATURE_TABLE_SQL = f"""
+SELECT sample_id, event_timestamp, table_version, {_FEATURES}
+FROM (SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY {_RANKING}) AS place FROM flower_samples)
+WHERE place = 1
+"""
+
+POINT_IN_TIME_SQL = f"""
+WITH scored AS (SELECT DISTINCT model_name, model_version, sample_id, scored_at FROM holdout_scores),
+known AS (
+  SELECT h.*, s.* EXCLUDE (sample_id),
+         row_number() OVER (PARTITION BY h.model_name, h.model_version, h.sample_id, h.scored_at ORDER BY {_RANKING}) AS place
+  FROM scored h LEFT JOIN flower_samples s ON s.sample_id = h.sample_id AND s.ingested_at <= h.scored_at
+)
+SELECT model_name, model_version, sample_id, scored_at, event_timestamp, table_version, {_FEATURES}
+FROM known WHERE place = 1
+"""

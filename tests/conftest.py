@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-TABLES = ["flower_samples", "score_requests", "holdout_scores", "class_labels", "feature_catalog", "feature_groups"]
+TABLES = ["flower_samples", "score_requests", "holdout_scores", "class_labels", "feature_catalog", "feature_groups", "model_versions"]
 
 
 @pytest.fixture(scope="session")
