@@ -66,8 +66,9 @@ def _profile(chunk: list[bytes]) -> np.ndarray:
     if len(joined) > 2:
         gram = (joined[:-2] << 16) | (joined[1:-1] << 8) | joined[2:]
         slot = ((gram * np.uint32(2654435761)) >> np.uint32(20)).astype(np.int64)
-        row = np.repeat(np.arange(len(chunk)), [len(t) for t in chunk])[:-2]
-        counts = np.bincount(row * PROFILE_SIZE + slot, minlength=counts.size).reshape(counts.shape)
+        row = np.repeat(np.arange(len(chunk)), [len(t) for t in chunk])
+        inside = row[:-2] == row[2:]  # no trigram may cross from one text into the next
+        counts = np.bincount((row[:-2] * PROFILE_SIZE + slot)[inside], minlength=counts.size).reshape(counts.shape)
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 

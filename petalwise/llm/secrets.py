@@ -6,11 +6,11 @@ hexadecimal runs). Longer encoded runs are reported only when decoding them
 confirms what they are. An equals sign only ends a run, so a value is decoded
 without the name it is assigned to:
 
-* ``pem``: an armoured private key whose body decodes to a well-formed key;
-  line breaks and signs may be escaped, as in JSON strings
+* ``pem``: an armoured private key whose body decodes to a well-formed or, by
+  its headers, encrypted key; line breaks and signs may be escaped, as in JSON strings
 * ``jwt``: a dotted token whose header and payload decode to JSON and whose
   header names an algorithm
-* ``der``: base64 or hex of a key encoded as nested, length-prefixed fields
+* ``der``: base64 or hex of a private key encoded as nested, length-prefixed fields
   that fill their parent exactly
 * ``encoded``: base64 or hex of readable text that itself holds a credential
 
@@ -45,11 +45,11 @@ _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
 _LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{22,}=*")
-_TOKEN = re.compile(r"([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{4,})\.([A-Za-z0-9_-]*)")
+# Possessive, and only from the start of a run, so that long runs are read once.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]{6,}+)\.([A-Za-z0-9_-]{4,}+)\.([A-Za-z0-9_-]*+)")
 _ESCAPE = re.compile(r"\\+(?:u([0-9A-Fa-f]{4})|([nrt/]))")
-_ARMOUR = re.compile(
-    r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]*(?:\\+(?:u[0-9A-Fa-f]{4}|[nrt/])[A-Za-z0-9+/=\s]*)*)-----END \1PRIVATE KEY-----"
-)
+_ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----((?:[^-]|-(?!----))*+)-----END \1PRIVATE KEY-----")
+_INNER_KEY = re.compile("/(?=M[A-P])")  # base64 of a sequence's tag, after a path or another value
 _OPENSSH = b"openssh-key-v1\x00"
 
 
@@ -69,10 +69,15 @@ def _unbase64(run: str) -> bytes | None:
         return None
 
 
-def _unescape(body: str) -> str:
-    """Armoured text with the escapes of a string literal resolved and white space removed."""
-    plain = _ESCAPE.sub(lambda m: chr(int(m[1], 16)) if m[1] else "/" if m[2] == "/" else " ", body)
-    return "".join(plain.split())
+def _is_armoured_key(body: str) -> bool:
+    """Whether the text between the armour lines holds a private key, in the clear or encrypted."""
+    plain = _ESCAPE.sub(lambda m: chr(int(m[1], 16)) if m[1] else "/" if m[2] == "/" else "\n", body)
+    lines = [line.strip() for line in plain.split("\n")]
+    data = _unbase64("".join("".join(line for line in lines if ":" not in line).split()))
+    if not data:
+        return False
+    encrypted = any(line.startswith("DEK-Info:") for line in lines) and len(data) % 8 == 0
+    return encrypted or is_key_encoding(data) or _is_openssh_key(data)
 
 
 def _fields(data: bytes, start: int, end: int) -> list[tuple[int, int, int]] | None:
@@ -95,7 +100,7 @@ def _fields(data: bytes, start: int, end: int) -> list[tuple[int, int, int]] | N
 
 
 def is_key_encoding(data: bytes) -> bool:
-    """Whether bytes are a private or public key in nested length-prefixed (DER) form."""
+    """Whether bytes are a private key in nested length-prefixed (DER) form."""
     outer = _fields(data, 0, len(data))
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
@@ -105,11 +110,24 @@ def is_key_encoding(data: bytes) -> bool:
     tags = [tag for tag, _, _ in inner]
     if any(tag == 0x30 and not _fields(data, a, b) for tag, a, b in inner):
         return False
-    whole_numbers = len(inner) >= 9 and set(tags[:9]) == {0x02}
+    whole_numbers = (len(inner) == 6 or len(inner) >= 9) and set(tags[:9]) == {0x02}
     wrapped = tags[:3] == [0x02, 0x30, 0x04]
     curve = tags[:2] == [0x02, 0x04] and inner[1][2] - inner[1][1] >= 16
-    public = tags == [0x30, 0x03]
-    return whole_numbers or wrapped or curve or public
+    encrypted = tags == [0x30, 0x04] and inner[1][2] - inner[1][1] >= 64
+    return whole_numbers or wrapped or curve or encrypted
+
+
+def _inner_keys(run: str) -> list[int]:
+    """Places after a slash where a key begins that fills the rest of a base64 run, by its length field."""
+    found, end = [], len(run.rstrip("="))
+    for m in _INNER_KEY.finditer(run):
+        head = _unbase64(run[m.end() : m.end() + 8]) or b""
+        if len(head) == 6:
+            size = head[1] & 0x7F if head[1] >= 0x80 else 0
+            length = int.from_bytes(head[2 : 2 + size], "big") if size else head[1]
+            if size <= 4 and 2 + size + length == (end - m.end()) * 3 // 4:
+                found.append(m.end())
+    return found
 
 
 def _is_openssh_key(data: bytes) -> bool:
@@ -148,16 +166,17 @@ def _run_spans(text: str, start: int, end: int) -> list[Span]:
     """Hexadecimal spans of one long run, and what decoding the run confirms."""
     spans = [Span("hex", *m.span()) for m in _HEX.finditer(text, start, end) if m.end() - m.start() >= 24]
     run = text[start:end]
-    decoded = [_unbase64(run)]
-    if len(run) % 2 == 0 and re.fullmatch(r"[0-9A-Fa-f]+", run):
-        decoded.append(bytes.fromhex(run))
-    for data in decoded:
+    decoded = [(start, _unbase64(run))] + [(start + at, _unbase64(run[at:])) for at in _inner_keys(run)]
+    digits = run[2:] if run[:2].lower() == "0x" else run
+    if len(digits) % 2 == 0 and re.fullmatch(r"[0-9A-Fa-f]+", digits):
+        decoded.append((end - len(digits), bytes.fromhex(digits)))
+    for first, data in decoded:
         if not data:
             continue
         if is_key_encoding(data):
-            spans.append(Span("der", start, end))
+            spans.append(Span("der", first, end))
         elif data.isascii() and _plain_spans(data.decode("ascii")):
-            spans.append(Span("encoded", start, end))
+            spans.append(Span("encoded", first, end))
     return spans
 
 
@@ -169,17 +188,14 @@ def scan(text: str | None) -> list[Span]:
     for m in _LONG_RUN.finditer(text):
         if len(m[0]) >= 24:  # with its padding
             spans += _run_spans(text, *m.span())
-    if "eyJ" in text:  # base64 of the opening of a JSON object
+    if "ey" in text:  # base64 of the opening of a JSON object
         spans += [
             Span("jwt", *m.span())
             for m in _TOKEN.finditer(text)
             if _is_json_object(m[1], "alg") and _is_json_object(m[2])
         ]
     if "PRIVATE KEY-----" in text:
-        for m in _ARMOUR.finditer(text):
-            data = _unbase64(_unescape(m[2]))
-            if data and (is_key_encoding(data) or _is_openssh_key(data)):
-                spans.append(Span("pem", *m.span()))
+        spans += [Span("pem", *m.span()) for m in _ARMOUR.finditer(text) if _is_armoured_key(m[2])]
     return sorted(set(spans), key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 

@@ -15,7 +15,9 @@ use, and only documents that share a segment are compared:
 * Sets that fill too few segments also use segments with one shingle removed,
   which find segments that differ by one, and failing that single shingles.
 
-Candidates are checked exactly on the whole texts. Equal sets are merged
+Candidates are checked exactly on the whole texts, but only if a few hundred
+bits allow it: every shingle flips one bit of its document's bitmap, so two
+bitmaps cannot differ in more bits than the sets differ in shingles. Equal sets are merged
 first, every document is first compared with at most three others, and only
 candidates that are still unconnected afterwards are compared with each other,
 so large groups of copies cost a few comparisons per document.
@@ -42,6 +44,7 @@ from petalwise.sources.tables import read_table
 WORDS = 5
 PERCENT = 75
 MEMBERS_PER_TASK = 500
+BITMAP_WORDS = 8  # of 64 bits
 
 # How a document uses a key: to be found and to search in its own band, to search in the band below,
 # and the same for the extra keys of sets that fill few segments.
@@ -57,7 +60,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -82,6 +85,12 @@ def most_different(size: int, other: int, percent: int) -> int:
     return (100 - percent) * (size + other) // (100 + percent)
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Parity of the number of shingles that fall on each bit."""
+    odd = np.bincount((shingles & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _parts(shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
     """Number and first position of every segment that sorted shingles fill in a band's partition."""
     parts = np.uint64(max(-(-3 * (1 << band) // 4), min(4 << band, 64)))
@@ -143,8 +152,9 @@ def _summaries(texts: pa.Array) -> pa.Array:
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
             pa.array([spare_keys(s) for s in sets], pa.list_(pa.int32())),
+            pa.array([bitmap(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
         ],
-        ["n_shingles", "content", "spare"],
+        ["n_shingles", "content", "spare", "bits"],
     )
 
 
@@ -225,7 +235,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     id_type = texts.select("doc_id").limit(0).toArrow().schema.field(0).type
     name = texts.schema["doc_id"].dataType.simpleString()
-    summary = F.arrow_udf(_summaries, "struct<n_shingles:long,content:binary,spare:array<int>>")("text")
+    summary = F.arrow_udf(_summaries, "struct<n_shingles:long,content:binary,spare:array<int>,bits:array<long>>")("text")
     sets = stored(texts.select("doc_id", summary.alias("set")).select("doc_id", "set.*"), "shingle_sets")
     texts = texts.where("doc_id is not null")
     filled = sets.where("content is not null and doc_id is not null")
@@ -282,15 +292,19 @@ def link_documents(documents: DataFrame) -> DataFrame:
         return alike.join(found, "first", "left").select("doc_id", F.coalesce("component", "first").alias("component")).distinct()
 
     # Then compare candidates that are still apart.
-    placed = groups.drop("heads").join(components(links).toDF("doc", "component"), "doc")
+    bits = filled.groupBy("doc_id").agg(F.min("bits").alias("bits"), F.count_distinct("content").alias("texts"))
+    bits = bits.select(F.col("doc_id").alias("doc"), F.when(F.col("texts") == 1, F.col("bits")).alias("bits"))
+    placed = groups.drop("heads").join(components(links).toDF("doc", "component"), "doc").join(bits, "doc")
     apart = F.min("component").over(same_key) != F.max("component").over(same_key)
     still_open = stored(placed.withColumn("apart", apart).where("apart"), "open_groups")
-    member = F.struct("doc", "size", "component")
+    member = F.struct("doc", "size", "component", "bits")
+    differing = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(BITMAP_WORDS))
+    most = f"({100 - PERCENT} * (x.size + y.size)) div {100 + PERCENT}"
     rest = (
         still_open.where("searches").select("key", member.alias("x"))
         .join(still_open.where("found").select("key", member.alias("y")), "key")
         .where("x.component != y.component")
-        .where(f"y.size <= x.size and 100 * y.size >= {PERCENT} * x.size")
+        .where(f"y.size <= x.size and 100 * y.size >= {PERCENT} * x.size and coalesce({differing} <= {most}, true)")
         .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
         .distinct()
     )

@@ -25,9 +25,10 @@ import regex
 import tiktoken
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petalwise.llm.components import stored
 from petalwise.llm.wordblocks import block_schema, pack_blocks, pack_refs, unpack_refs
 from petalwise.sources.tables import read_table
 
@@ -39,7 +40,7 @@ SPLIT = regex.compile(
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Smaller blocks than the default keep a task's memory low while its words are encoded.
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 4_000_000
 
 _NONE = np.empty(0, np.int64)
 _WORD_LISTS = pa.schema(
@@ -73,7 +74,7 @@ class _WordIds(dict):
         self.encoding = encoding
 
     def __missing__(self, word: str) -> np.ndarray:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = ids = np.array(self.encoding.encode_ordinary(word), "<u4")
         return ids
@@ -161,14 +162,11 @@ def encode_documents(documents: DataFrame, ranks: bytes, decode: bool = False) -
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select("doc_id", "text", F.lit(True).alias("held_out"))
     _, schema = block_schema(rows)
+    words_only = pa.schema([schema.field(c) for c in ("block", "mark", "words")])
+    texts_only = pa.schema([schema.field("block"), schema.field("mark"), ("size", pa.int64()), schema.field("texts")])
 
-    def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return pack_blocks(batches, split_words, schema, BLOCK_CHARS)
-
-    def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_of(batches):
-            size = pa.array([len(words) for words in block["words"]], pa.int64())
-            yield pa.RecordBatch.from_arrays([block["block"], block["mark"], size, block["texts"]], ["block", "mark", "size", "texts"])
+    def blocks_of(batches: Iterator[pa.RecordBatch], columns: pa.Schema) -> Iterator[pa.RecordBatch]:
+        return pack_blocks(batches, split_words, columns, BLOCK_CHARS)
 
     def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _assemble(batches, id_type):
@@ -176,12 +174,14 @@ def encode_documents(documents: DataFrame, ranks: bytes, decode: bool = False) -
 
     words = (
         rows.mapInArrow(
-            lambda batches: _word_lists(blocks_of(batches), buckets),
+            lambda batches: _word_lists(blocks_of(batches, words_only), buckets),
             "block long, mark long, bucket int, steps binary, sizes binary, words binary",
         )
         .repartitionById(buckets, "bucket")
         .mapInArrow(lambda batches: _encode_lists(batches, ranks), "block long, mark long, steps binary, sizes binary, ids binary")
     )
+    # Stored, so that the texts are not read for both purposes at once, which would double a task's memory.
+    words = stored(words, "encoded_words")
     dictionaries = words.groupBy("block", "mark").agg(F.collect_list(F.struct("steps", "sizes", "ids")).alias("words"))
     dictionary = "array<struct<steps:binary,sizes:binary,ids:binary>>"
     no_words = F.array().cast(dictionary)
@@ -190,18 +190,13 @@ def encode_documents(documents: DataFrame, ranks: bytes, decode: bool = False) -
     name = documents.schema["doc_id"].dataType.simpleString()
     texts = f"array<struct<doc_id:{name},held_out:boolean,refs:binary>>"
     return (
-        rows.mapInArrow(texts_of, f"block long, mark long, size long, texts {texts}")
+        rows.mapInArrow(lambda batches: blocks_of(batches, texts_only), f"block long, mark long, size long, texts {texts}")
         .join(dictionaries, ["block", "mark"], "left")
         .select("texts", F.coalesce("words", F.when(F.col("size") > 0, changed).otherwise(no_words)).alias("words"))
         .mapInArrow(assembled, f"doc_id {name}, ids binary" + (", decoded binary" if decode else ""))
     )
 
 
-def decode_ids(ids: str, ranks: bytes) -> Column:
-    """Column of the bytes that a column of encoded ids stands for."""
-    return F.arrow_udf(lambda column: _decoded(column, ranks), "binary")(ids)
-
-
 def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
     """A rank file of the tokenizer folder (``TOKENIZER_DIR`` unless given)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:

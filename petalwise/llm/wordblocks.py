@@ -37,31 +37,41 @@ def unpack_refs(data: bytes) -> np.ndarray:
 def pack_blocks(
     batches: Iterator[pa.RecordBatch], split: Callable[[str], Sequence[str]], schema: pa.Schema, block_chars: int = BLOCK_CHARS
 ) -> Iterator[pa.RecordBatch]:
-    """The blocks of one task's ``doc_id``, ``text`` and ``held_out``, each closed at ``block_chars`` characters."""
+    """The blocks of one task's ``doc_id``, ``text`` and ``held_out``, each closed at ``block_chars`` characters.
+
+    Only the columns that ``schema`` names are built; ``size`` is the number of distinct words.
+    """
     number = TaskContext.get().partitionId() << 32
     index: dict[str, int] = {}
     texts: list[dict] = []
     learned: list[np.ndarray] = []
-    chars = 0
+    rows = chars = 0
+    build = {
+        "block": lambda: number,
+        "mark": lambda: xxhash.xxh3_64_intdigest("\n".join(index)) >> 1,
+        "size": lambda: len(index),
+        "words": lambda: list(index),
+        "counts": lambda: np.bincount(np.concatenate(learned), minlength=len(index)) if learned else np.zeros(len(index), int),
+        "texts": lambda: texts,
+    }
 
     def block() -> pa.RecordBatch:
-        counts = np.bincount(np.concatenate(learned), minlength=len(index)) if learned else np.zeros(len(index), int)
-        mark = xxhash.xxh3_64_intdigest("\n".join(index)) >> 1
-        row = {"block": number, "mark": mark, "words": list(index), "counts": counts, "texts": texts}
-        return pa.RecordBatch.from_pylist([row], schema)
+        return pa.RecordBatch.from_pylist([{name: build[name]() for name in schema.names}], schema)
 
     slices = (batch.slice(at, SLICE_ROWS) for batch in batches for at in range(0, batch.num_rows, SLICE_ROWS))
     for part in slices:
         for doc_id, text, held_out in zip(*(column.to_pylist() for column in part.columns)):
             refs = np.array([index.setdefault(w, len(index)) for w in split(text or "")], np.int64)
-            texts.append({"doc_id": doc_id, "held_out": held_out, "refs": pack_refs(refs)})
-            if not held_out:
+            if "texts" in schema.names:
+                texts.append({"doc_id": doc_id, "held_out": held_out, "refs": pack_refs(refs)})
+            if "counts" in schema.names and not held_out:
                 learned.append(refs)
+            rows += 1
             chars += len(text or "")
             if chars >= block_chars:
                 yield block()
-                number, index, texts, learned, chars = number + 1, {}, [], [], 0
-    if texts:
+                number, index, texts, learned, rows, chars = number + 1, {}, [], [], 0, 0
+    if rows:
         yield block()
 
 

@@ -152,3 +152,11 @@ def test_pipeline_keeps_one_of_each_group_and_removes_secrets(spark, tiny_dir):
             assert docs.count() == 2 and set(kept) == {1, 5} and docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
             assert "abc12345" not in kept[5]["text"] and kept[5]["n_chars"] == len(kept[5]["text"])
     assert {r["doc_id"] for r in docs.collect()} == {1, 5}
+
+
+def test_different_texts_under_one_id_all_survive(spark, tiny_dir):
+    copied = " ".join(f"shared{i}" for i in range(50))
+    rows = [(3, copied), (7, copied), (7, "an unrelated text that shares the id only"), (7, "and one more of them, also different"), (9, None)]
+    docs = spark.createDataFrame(rows + rows[2:3], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, tiny_dir).collect()
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept) == sorted((i, t or "") for i, t in [rows[0], *rows[2:]])

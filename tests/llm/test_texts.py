@@ -9,6 +9,8 @@ import json
 import math
 import os
 import random
+import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -142,6 +144,51 @@ def test_armoured_keys_are_found_in_json_strings():
     assert not secrets.scan(once.replace(key[:8], "AAAAAAAA"))
 
 
+def _sequence(*fields: tuple[int, bytes]) -> bytes:
+    body = b"".join(bytes([tag, 0x82]) + len(data).to_bytes(2, "big") + data for tag, data in fields)
+    return bytes([0x30, 0x82]) + len(body).to_bytes(2, "big") + body
+
+
+def test_every_form_of_private_key_and_no_public_one():
+    # Made-up keys of the right structure only.
+    plain, number = base64.b64encode(_der_key()).decode(), (2, bytes(range(1, 30)))
+    encrypted = base64.b64encode(_sequence((0x30, bytes([6, 1, 5])), (4, bytes(range(96))))).decode()
+    signature_key = base64.b64encode(_sequence(*[number] * 6)).decode()
+    legacy = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233\n\n" + base64.b64encode(bytes(range(64))).decode()
+    for name, body in (("ENCRYPTED ", encrypted), ("DSA ", signature_key), ("RSA ", legacy), ("", plain)):
+        text = f"-----BEGIN {name}PRIVATE KEY-----\n{body}\n-----END {name}PRIVATE KEY-----"
+        assert ("pem", 0, len(text)) in secrets.scan(text), name
+    assert ("der", 2, 2 + 2 * len(_der_key())) in secrets.scan("0x" + _der_key().hex())
+    assert ("der", 12, 12 + len(plain)) in secrets.scan("/etc/hidden/" + plain)
+    public = base64.b64encode(_sequence((0x30, bytes([6, 1, 5])), (3, bytes(140)))).decode()
+    assert not secrets.scan(public) and not secrets.scan(f"-----BEGIN PUBLIC KEY-----\n{public}\n-----END PUBLIC KEY-----")
+
+
+def test_long_runs_are_scanned_once():
+    for run in ("eyJ" + "a" * 1_000_000, "-----BEGIN PRIVATE KEY-----" * 40_000, "/MA" * 300_000, "eyJhbGci." * 100_000):
+        started = time.monotonic()
+        secrets.scan(run)
+        assert time.monotonic() - started < 5, run[:20]
+
+
+def test_report_equals_plain_patterns(spark, tmp_path):
+    rng = random.Random(8)
+    parts = ["password", "API_KEY", '"', "'", ":", "=", " ", "abc", "123456", "AKIA", "A1B2C3D4E5F6G7H8", "ab12" * 6, "é", "\n", "Token"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(25))) for _ in range(1200)] + [None, ""]
+    rows = [(i, t, "x") for i, t in enumerate(texts)] + [(5, texts[5], "x")]
+    spark.createDataFrame(rows, "doc_id long, text string, spans string").write.parquet(str(tmp_path / "documents.parquet"))
+    assign = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    plain = (("assign", assign, lambda m: len(m[1]) >= 6), ("access", "AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20), ("hex", "[0-9a-f]+", lambda m: len(m[0]) >= 24))
+
+    def expected(text):
+        spans = [(m.start(), i, f"{kind}:{m.start()}:{m.end()}") for i, (kind, p, ok) in enumerate(plain) for m in re.finditer(p, text or "") if ok(m)]
+        digest = hashlib.sha256(",".join(span for _, _, span in sorted(spans)).encode()).hexdigest()
+        return (*(sum(i == kind for _, i, _ in spans) for kind in range(3)), digest)
+
+    found = [(r[0], tuple(r[1:5])) for r in secrets.secret_report(spark, str(tmp_path)).collect()]
+    assert sorted(found) == sorted((i, expected(t)) for i, t, _ in rows)
+
+
 def test_tokens_equal_the_library_and_decode_back(spark):
     ranks = tokens.read_ranks()
     table = {data: rank for rank, data in tokens.token_bytes(ranks).items()}
@@ -214,3 +261,24 @@ def test_text_survives_missing_end_tags(html):
     blocks = pages.leaf_blocks(html)
     assert [b.text for b in blocks] == ["One.", "Two."]
     assert not any("share" in f or "button" in f for b in blocks for f in b.features)
+
+
+def test_language_does_not_depend_on_neighbouring_texts(spark, tiny_dir):
+    documents = spark.read.parquet(os.path.join(tiny_dir, "documents.parquet"))
+    model = language.train_language_model(documents)
+    short = documents.select("doc_id", F.substring("text", 1, 6).alias("text")).coalesce(1)
+
+    def found(order):
+        rows = short.orderBy(order).select("doc_id", language.language_of(model, "text").alias("l")).collect()
+        return {r["doc_id"]: (r["l"]["lang_pred"], round(r["l"]["score"], 9)) for r in rows}
+
+    assert found("doc_id") == found(F.xxhash64("doc_id"))
+
+
+def test_bitmaps_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 5, 40, 700, 3000):
+        sets = [np.unique(rng.integers(0, 2 * size, size).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for _ in range(8)]
+        for a, b in itertools.combinations(sets, 2):
+            bits = sum(int(x).bit_count() for x in (shingles.bitmap(a) ^ shingles.bitmap(b)).view(np.uint64))
+            assert bits <= len(np.setxor1d(a, b))
