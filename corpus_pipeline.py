@@ -29,12 +29,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
-    groups = link_documents(docs).where("doc_id = component_id").groupBy("doc_id").count()
-    kept = stored(groups, "kept")
-    once = docs.join(kept.where("count = 1"), "doc_id", "left_semi")
-    repeated = docs.join(kept.where("count > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.union(repeated).union(docs.where("doc_id is null"))
+    """Keep one document, one with the smallest id, of each group of near copies.
+
+    Rows are told apart by id and text, so different texts under one id are judged each by itself.
+    """
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    groups = link_documents(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    placed = stored(groups.groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("group"), F.count("*").alias("rows")), "groups")
+    named = placed.join(keyed.select("key", "row.doc_id"), "key").groupBy("group").agg(F.min(F.struct("doc_id", "key")).alias("kept"))
+    kept = stored(placed.join(named.select(F.col("kept.key").alias("key")), "key", "left_semi"), "kept")
+    once = keyed.join(kept.where("rows = 1"), "key", "left_semi")
+    repeated = keyed.join(kept.where("rows > 1"), "key", "left_semi")
+    return once.select("row.*").union(repeated.select("row.*").dropDuplicates(["doc_id", "text"]))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
