@@ -44,7 +44,7 @@ from petalwise.sources.tables import read_table
 WORDS = 5
 PERCENT = 75
 MEMBERS_PER_TASK = 500
-BITMAP_WORDS = 8  # of 64 bits
+BITMAP_WORDS = 4  # of 64 bits
 
 # How a document uses a key: to be found and to search in its own band, to search in the band below,
 # and the same for the extra keys of sets that fill few segments.
@@ -294,9 +294,9 @@ def link_documents(documents: DataFrame) -> DataFrame:
     # Then compare candidates that are still apart.
     bits = filled.groupBy("doc_id").agg(F.min("bits").alias("bits"), F.count_distinct("content").alias("texts"))
     bits = bits.select(F.col("doc_id").alias("doc"), F.when(F.col("texts") == 1, F.col("bits")).alias("bits"))
-    placed = groups.drop("heads").join(components(links).toDF("doc", "component"), "doc").join(bits, "doc")
+    placed = groups.drop("heads").join(components(links).toDF("doc", "component"), "doc")
     apart = F.min("component").over(same_key) != F.max("component").over(same_key)
-    still_open = stored(placed.withColumn("apart", apart).where("apart"), "open_groups")
+    still_open = stored(placed.withColumn("apart", apart).where("apart"), "open_groups").join(bits, "doc")
     member = F.struct("doc", "size", "component", "bits")
     differing = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(BITMAP_WORDS))
     most = f"({100 - PERCENT} * (x.size + y.size)) div {100 + PERCENT}"
