@@ -256,11 +256,6 @@ def compile_features(catalog: DataFrame, names: list[str], input_columns: list[s
     return CompiledGroup("", 0, tuple(names), tuple(sqls), tuple(sorted(sources)))
 
 
-def features_by_type(catalog: DataFrame, derivation_type: str) -> list[str]:
-    """Catalog feature names of one derivation type, in name order."""
-    return sorted(n for n, d in load_catalog(catalog).items() if d.derivation_type == derivation_type)
-
-
 def resolve_all(catalog: DataFrame, groups: DataFrame, input_columns: list[str]) -> list[dict]:
     """Resolution of every group member: kind, source columns, validity, error."""
     cat = load_catalog(catalog)

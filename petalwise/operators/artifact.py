@@ -146,13 +146,3 @@ def load_artifact(spark: SparkSession, path: str) -> ModelArtifact:
 
 def load_input_example(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/input_example")
-
-
-def statistics_of(artifact: ModelArtifact) -> list[ScaleStat]:
-    return [ScaleStat(s["feature"], float(s["center"]), float(s["scale"])) for s in artifact.meta["statistics"]]
-
-
-def feature_columns(artifact: ModelArtifact) -> list:
-    """Saved feature formulas as columns (as scoring computes them)."""
-    return [F.expr(s).alias(n) for n, s in zip(artifact.meta["features"], artifact.meta["feature_sql"])]
-
