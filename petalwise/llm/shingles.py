@@ -203,19 +203,17 @@ def _linked(pairs: DataFrame, texts: DataFrame, percent: int, id_type: pa.DataTy
     """The candidate pairs ``a``, ``b`` that link, checked on their texts.
 
     The partners of a document are dealt over several tasks when there are many.
+    One join fetches the texts of both sides, as texts are the costliest thing to shuffle.
     """
     groups = pairs.groupBy("a").agg(F.expr(f"count(*) div {MEMBERS_PER_TASK}").alias("last"))
-    heads = groups.select("a", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("part")).join(
-        texts.withColumnRenamed("doc_id", "a"), "a"
-    )
-    members = (
-        pairs.join(groups, "a")
-        .withColumn("part", F.expr("pmod(xxhash64(b), last + 1)"))
-        .join(texts.withColumnRenamed("doc_id", "b"), "b")
-    )
-    rows = heads.select("a", "part", F.lit(None).cast(pairs.schema["b"].dataType).alias("b"), "text").union(
-        members.select("a", "part", "b", "text")
+    heads = groups.select(
+        "a",
+        F.explode(F.sequence(F.lit(0), F.col("last"))).alias("part"),
+        F.lit(None).cast(pairs.schema["b"].dataType).alias("b"),
+        F.col("a").alias("doc_id"),
     )
+    members = pairs.join(groups, "a").select("a", F.expr("pmod(xxhash64(b), last + 1)").alias("part"), "b", F.col("b").alias("doc_id"))
+    rows = heads.union(members).join(texts, "doc_id").select("a", "part", "b", "text")
     name = pairs.schema["a"].dataType.simpleString()
     return (
         rows.repartition("a", "part")
@@ -239,7 +237,10 @@ def link_documents(documents: DataFrame) -> DataFrame:
     sets = stored(texts.select("doc_id", summary.alias("set")).select("doc_id", "set.*"), "shingle_sets")
     texts = texts.where("doc_id is not null")
     filled = sets.where("content is not null and doc_id is not null")
-    alike = filled.join(filled.groupBy("content").agg(F.min("doc_id").alias("first")), "content").select("doc_id", "first").distinct()
+    firsts = filled.groupBy("content").agg(F.min("doc_id").alias("first"))
+    alike = stored(
+        filled.join(firsts, "content").select("doc_id", "first", F.col("n_shingles").alias("size"), "bits").distinct(), "equal_sets"
+    )
 
     # Keys that several documents have, and for each document all but the most common ones it can spare.
     keyed = texts.mapInArrow(lambda batches: _keyed(batches, id_type), f"key long, doc {name}, use int")
@@ -267,13 +268,18 @@ def link_documents(documents: DataFrame) -> DataFrame:
         "candidate_groups",
     )
 
+    differing = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(BITMAP_WORDS))
+    most = f"({100 - PERCENT} * (x.size + y.size)) div {100 + PERCENT}"
+
     def distinct_sets(pairs: DataFrame) -> DataFrame:
-        """The pairs as pairs of the first documents of their sets."""
+        """The pairs as pairs of the first documents of their sets, without those whose sizes or bitmaps rule out a link."""
+        of = F.struct("first", "size", "bits")
         return (
-            pairs.join(alike.toDF("a", "first_a"), "a")
-            .join(alike.toDF("b", "first_b"), "b")
-            .where("first_a != first_b")
-            .select(F.least("first_a", "first_b").alias("a"), F.greatest("first_a", "first_b").alias("b"))
+            pairs.join(alike.select(F.col("doc_id").alias("a"), of.alias("x")), "a")
+            .join(alike.select(F.col("doc_id").alias("b"), of.alias("y")), "b")
+            .where("x.first != y.first")
+            .where(f"100 * least(x.size, y.size) >= {PERCENT} * greatest(x.size, y.size) and {differing} <= {most}")
+            .select(F.least("x.first", "y.first").alias("a"), F.greatest("x.first", "y.first").alias("b"))
             .distinct()
         )
 
@@ -289,17 +295,14 @@ def link_documents(documents: DataFrame) -> DataFrame:
 
     def components(links: DataFrame) -> DataFrame:
         found = connected_components(links).toDF("first", "component")
-        return alike.join(found, "first", "left").select("doc_id", F.coalesce("component", "first").alias("component")).distinct()
+        return alike.select("doc_id", "first").join(found, "first", "left").select("doc_id", F.coalesce("component", "first").alias("component")).distinct()
 
     # Then compare candidates that are still apart.
-    bits = filled.groupBy("doc_id").agg(F.min("bits").alias("bits"), F.count_distinct("content").alias("texts"))
-    bits = bits.select(F.col("doc_id").alias("doc"), F.when(F.col("texts") == 1, F.col("bits")).alias("bits"))
+    bits = alike.groupBy(F.col("doc_id").alias("doc")).agg(F.expr("if(count(*) = 1, min(bits), null)").alias("bits"))
     placed = groups.drop("heads").join(components(links).toDF("doc", "component"), "doc")
     apart = F.min("component").over(same_key) != F.max("component").over(same_key)
     still_open = stored(placed.withColumn("apart", apart).where("apart"), "open_groups").join(bits, "doc")
     member = F.struct("doc", "size", "component", "bits")
-    differing = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(BITMAP_WORDS))
-    most = f"({100 - PERCENT} * (x.size + y.size)) div {100 + PERCENT}"
     rest = (
         still_open.where("searches").select("key", member.alias("x"))
         .join(still_open.where("found").select("key", member.alias("y")), "key")
