@@ -74,7 +74,7 @@ def _profile(chunk: list[bytes]) -> np.ndarray:
 
 def _profiles(texts: pa.Array) -> pa.Array:
     rows = [p for chunk in _chunks([_letters(t) for t in texts.to_pylist()]) for p in _profile(chunk)]
-    return pa.array([r.astype(np.float32) if r.any() else None for r in rows], pa.list_(pa.float32()))
+    return pa.array([r.astype(np.float16).tobytes() if r.any() else None for r in rows], pa.binary())
 
 
 def codewords(n: int) -> np.ndarray:
@@ -114,7 +114,7 @@ def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, ri
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     share = {lang: min(1.0, sample_rows / len(counts) / n) for lang, n in counts.items()}
     sample = (
-        rows.sampleBy("lang", share, seed=11).select("lang", F.arrow_udf(_profiles, "array<float>")("text").alias("profile")).dropna().toArrow()
+        rows.sampleBy("lang", share, seed=11).select("lang", F.arrow_udf(_profiles, "binary")("text").alias("profile")).dropna().toArrow()
         if counts
         else pa.table({"lang": pa.array([], pa.string())})
     )
@@ -123,21 +123,20 @@ def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, ri
     code = codewords(len(languages))
     if not languages:
         return LanguageModel((), code, np.zeros((PROFILE_SIZE, 1)), np.zeros(1))
-    x, at = np.empty((len(labels), PROFILE_SIZE)), 0
-    for chunk in sample["profile"].chunks:
-        x[at : at + len(chunk)] = chunk.flatten().to_numpy().reshape(len(chunk), PROFILE_SIZE)
-        at += len(chunk)
+    x = np.empty((len(labels), PROFILE_SIZE), np.float32)
+    for row, profile in zip(x, sample["profile"]):
+        row[:] = np.frombuffer(profile.as_py(), np.float16)
     del sample
     which = np.array([languages.index(lang) for lang in labels])
-    balance = np.sqrt(len(labels) / (len(languages) * np.bincount(which)))[which][:, None]
-    centre = x.mean(axis=0)
+    balance = np.sqrt(len(labels) / (len(languages) * np.bincount(which)))[which][:, None].astype(np.float32)
+    centre = x.mean(axis=0, dtype=float).astype(np.float32)
     targets = code[which]
     bias = targets.mean(axis=0)
     x -= centre  # in place, as the profiles are the largest thing on the driver
     x *= balance
     products = x @ x.T
     products[np.diag_indices_from(products)] += ridge
-    weights = x.T @ np.linalg.solve(products, (targets - bias) * balance)
+    weights = (x.T @ np.linalg.solve(products, ((targets - bias) * balance).astype(np.float32))).astype(float)
     return LanguageModel(languages, code, weights, bias - centre @ weights)
 
 
