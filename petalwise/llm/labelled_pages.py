@@ -25,6 +25,12 @@ LAYOUTS = (
     '<form class="search"><label>{s}</label></form><div class="article-body" data-main><h1>{t}</h1><p>{p} <a href="#">{s}</a> {p}</p><p>{p}</p><ol><li>{p}</li><li>{p}</li></ol></div><div class="related">{l}</div><div class="comment-list"><p>{p}</p></div><footer>{p}</footer></body></html>',
     '<table><tr><td class="menu">{l}</td><td data-main><h1>{t}</h1><p>{p}</p><p>{p}</p></td></tr></table><div class="copyright">&copy; {s}</div></body></html>',
     '<p data-main>{p}</p><p data-main>{p}</p><p data-main>{s}.</p></body></html>',
+    # Pages whose tags and class words do not tell the main text.
+    '<div><a href="/">{s}</a></div><div><ul>{l}</ul></div><div><div data-main><h1>{t}</h1><p>{p}</p><p>{p}</p></div></div><div><p>&copy; {s}</p></div></body></html>',
+    '<section data-main><h2>{t}</h2><p>{p}</p><p>{p}</p><p>{p}</p></section></body></html>',
+    '<div data-main><h1>{t}</h1><p>{p}</p><p>{p}</p></div></body></html>',
+    '<div><ul>{l}</ul></div><section data-main><h1>{t}</h1><div>{p}</div><div>{p}</div><div>{p}</div></section><div><ul>{l}</ul></div></body></html>',
+    '<div><ul>{l}</ul></div><div><div data-main><h2>{t}</h2><p>{p}</p><p>{p}</p></div></div><div class="footer"><p>{s}. {s}.</p></div></body></html>',
 )
 
 _SYLLABLES = "an be cor da el fi gan ho in jo ka lu mer no os pi qua ri sta tem ur ven wi xo yal zu é ñor ü ção".split()

@@ -244,6 +244,21 @@ def test_main_text_of_unseen_pages(spark):
     assert [r[0] for r in df.select(pages.extract_main_text("html", model)).collect()] == ["A & B\nOne two three.\nFour five.", "", "", ""]
 
 
+def test_main_text_without_telling_tags_or_classes():
+    # Made-up pages in layouts that the model is not trained on.
+    model = pages.train_main_text([pages.leaf_blocks(p) for p in labelled_pages()])
+    told = "The river rose for three days. Nobody had seen it so high. The town moved its market to the hill."
+    article = f"<h1>A title</h1><p>{told}</p><p>{told}</p>"
+    menu = "<div><ul><li><a href='/'>Home</a></li><li><a href='/x'>News</a></li></ul></div>"
+    for html in (
+        f'<div class="wrapper"><div class="text">{article}</div></div>',
+        f"<section><div>{article}</div></section>",
+        f"<div><div><div>{article}</div></div></div>",
+        f'{menu}<div id="page"><section>{article}</section></div><div class="footer"><p>Contact us. All rights reserved.</p></div>',
+    ):
+        assert pages.main_text(f"<html><body>{html}</body></html>", model) == f"A title\n{told}\n{told}"
+
+
 @pytest.mark.parametrize(
     "html",
     [
