@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from petalwise.operators.artifact import load_artifact, save_artifact
 from petalwise.operators.learners import balanced_weights
+from petalwise.operators.metrics import count_table
 from petalwise.operators.scoring import predictions, score
 from petalwise.plans.inference import revalidate
 from petalwise.plans.training import (
     TrainConfig,
     TrainingInputs,
+    count_predictions,
     cross_validate,
     evaluate,
     fit_model,
@@ -71,6 +73,22 @@ FAST = {
 }
 
 
+@pytest.mark.parametrize("learner", ["random_forest", "logistic_regression"])
+def test_counted_predictions_match_scored_rows(spark, inputs, learner):
+    cfg = TrainConfig(group="base", learner=learner, params=FAST[learner])
+    prepared = prepare(spark, inputs, cfg)
+    artifact = fit_model(prepared, cfg).artifact
+    repeated = prepared.data.crossJoin(spark.range(3).select())
+    counted = count_predictions(artifact, repeated, ["split"])
+    expected = count_table(predict_prepared(artifact, repeated), ["split"])
+    assert counted.columns == expected.columns
+    assert sorted(counted.collect()) == sorted(expected.collect())
+    if learner == "random_forest":
+        # The trees score different rows: rows are counted by their bins before that.
+        plan = counted._jdf.queryExecution().optimizedPlan().toString()
+        assert any("Aggregate [" in line and "_bin_0" in line for line in plan.splitlines())
+
+
 @pytest.mark.parametrize("learner", ["random_forest", "logistic_regression", "gradient_boosting"])
 def test_learners_fit_and_reload(spark, inputs, tmp_path, learner):
     cfg = TrainConfig(group="base", learner=learner, params=FAST[learner])
