@@ -145,14 +145,21 @@ def join_keys(shingles: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray,
 
 
 def _summaries(texts: pa.Array) -> pa.Array:
+    """Size, digest, spare keys and bitmap of every text's set; no more than one set is held at a time."""
     hashes = _WordHashes()
-    sets = [shingle_set(t, hashes) for t in texts.to_pylist()]
+    sizes, contents, spare, bits = [], [], [], []
+    for text in texts:
+        shingles = shingle_set(text.as_py(), hashes)
+        sizes.append(len(shingles))
+        contents.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
+        spare.append(spare_keys(shingles))
+        bits.append(bitmap(shingles) if len(shingles) else None)
     return pa.StructArray.from_arrays(
         [
-            pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-            pa.array([spare_keys(s) for s in sets], pa.list_(pa.int32())),
-            pa.array([bitmap(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+            pa.array(sizes, pa.int64()),
+            pa.array(contents, pa.binary()),
+            pa.array(spare, pa.list_(pa.int32())),
+            pa.array(bits, pa.list_(pa.int64())),
         ],
         ["n_shingles", "content", "spare", "bits"],
     )
@@ -184,8 +191,8 @@ def _compared(batches: Iterator[pa.RecordBatch], percent: int, id_type: pa.DataT
     hashes, current, heads = _WordHashes(), None, []
     for batch in batches:
         left, right = [], []
-        for a, b, text in zip(*(batch[c].to_pylist() for c in ("a", "b", "text"))):
-            shingles = shingle_set(text, hashes)
+        for a, b, text in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), batch["text"]):
+            shingles = shingle_set(text.as_py(), hashes)
             if a != current:
                 current, heads = a, []
             if b is None:
